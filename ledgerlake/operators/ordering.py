@@ -26,9 +26,13 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
     Null group values form groups like other values.
     """
     spark = df.sparkSession
-    keys = list(group_cols) + list(order_cols)
+    # The tie-breaker spreads rows with equal keys (a hot value, or a group with
+    # no order at all) over several range partitions instead of one.
+    tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
+    keys = list(group_cols) + list(order_cols) + ["_tie"]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *keys)
+    (df.withColumn("_tie", tie)
+       .repartitionByRange(n, *keys)
        .sortWithinPartitions(*keys)
        .withColumn(_PART, F.spark_partition_id())
        .withColumn(_SEQ, F.monotonically_increasing_id())
@@ -44,4 +48,4 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
         cond = cond & F.col(c).eqNullSafe(F.col(f"_b_{c}"))
     out = staged.join(renamed, cond)
     return (out.withColumn(out_col, F.col("_before") + (F.col(_SEQ) - F.col("_first")))
-               .drop(_PART, _SEQ, "_b_part", "_first", "_before", *[f"_b_{c}" for c in group_cols]))
+               .drop(_PART, _SEQ, "_tie", "_b_part", "_first", "_before", *[f"_b_{c}" for c in group_cols]))
