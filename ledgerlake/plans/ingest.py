@@ -18,9 +18,10 @@ RAW_SCHEMA = T.StructType([
 ])
 
 
-def typed_schema(kind: str) -> T.StructType:
-    return struct_of([("archive", T.StringType()), ("line_no", T.LongType())] + KIND_COLUMNS[kind]
-                     + [("source_file", T.StringType())])
+def typed_table_schema(kind: str) -> T.StructType:
+    """Schema of a written typed table: the kind's columns, source_file, then year and quarter."""
+    return struct_of(KIND_COLUMNS[kind] + [("source_file", T.StringType()), ("year", T.IntegerType()),
+                                           ("quarter", T.IntegerType())])
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
