@@ -65,6 +65,36 @@ def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.period_labels([read_table(spark, data_dir, n, ["source_file"]) for n in TABLE_OF_KIND.values()])
 
 
+# A default ad-hoc query: balance-sheet facts and totals per period since a given year.
+DEFAULT_SQL = """
+SELECT f.year, f.quarter, COUNT(*) AS n_facts, COUNT(DISTINCT f.adsh) AS n_filings, SUM(f.value) AS total_value
+FROM FACT_BALANCE_SHEET f
+WHERE f.year >= :since
+GROUP BY f.year, f.quarter
+"""
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the typed tables and the three row-level facts as temporary views.
+
+    Views: NUM, SUB, PRE, TAG and FACT_BALANCE_SHEET, FACT_INCOME_STATEMENT,
+    FACT_CASHFLOW (the facts are computed lazily when a query uses them).
+    """
+    tables = {k.upper(): read_table(spark, data_dir, t) for k, t in TABLE_OF_KIND.items()}
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    facts = {"FACT_BALANCE_SHEET": "BS", "FACT_INCOME_STATEMENT": "IS", "FACT_CASHFLOW": "CF"}
+    for name, stmt in facts.items():
+        st.statement_facts(tables["NUM"], tables["PRE"], stmts=(stmt,)).createOrReplaceTempView(name)
+    return list(tables) + list(facts)
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
+    """Run a Spark SQL query over the loaded tables; values are bound as parameters, never spliced."""
+    register_views(spark, data_dir)
+    return spark.sql(query, args=args if args is not None else {"since": 2009})
+
+
 def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the submission table as CSV and return the export read back as text."""
     sub = read_table(spark, data_dir, "fs_sub")

@@ -1,0 +1,61 @@
+"""The typed Parquet store: empty typed tables, per-period loads and consolidation.
+
+Typed tables are stored one per kind, partitioned by year and quarter, with
+snappy compression; readers give the schema explicitly, so a period is read
+through partition pruning and an empty table still has its columns.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlake.schemas import KIND_SCHEMAS, KINDS
+
+PERIOD_FIELDS = [T.StructField("year", T.IntegerType()), T.StructField("quarter", T.IntegerType())]
+
+
+def stored_schema(kind: str) -> T.StructType:
+    return T.StructType(KIND_SCHEMAS[kind].fields + PERIOD_FIELDS)
+
+
+def create_empty_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Create the four typed tables, empty, with their declared schemas."""
+    paths = {}
+    for kind in KINDS:
+        paths[kind] = f"{root.rstrip('/')}/{kind}"
+        (spark.createDataFrame([], stored_schema(kind)).write.mode("ignore")
+              .partitionBy("year", "quarter").parquet(paths[kind]))
+    return paths
+
+
+def write_period_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Write typed tables (with year and quarter columns), replacing only the periods present."""
+    for kind, df in tables.items():
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .option("compression", "snappy").partitionBy("year", "quarter")
+           .parquet(f"{root.rstrip('/')}/{kind}"))
+
+
+def load_period(spark: SparkSession, root: str, kind: str, year: int, quarter: int) -> DataFrame:
+    """One period of one typed table, read through partition pruning."""
+    df = spark.read.schema(stored_schema(kind)).parquet(f"{root.rstrip('/')}/{kind}")
+    return df.where((F.col("year") == year) & (F.col("quarter") == quarter))
+
+
+def consolidate(spark: SparkSession, paths: list[str], target: str, partition_cols: list[str] | None = None) -> DataFrame:
+    """Union Parquet outputs whose columns differ, aligned by name, and rewrite them as one table.
+
+    Columns missing from some inputs are null there; the union is written
+    once to ``target`` and returned as read back.
+    """
+    frames = [spark.read.parquet(p) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    writer = out.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(target)
+    return spark.read.parquet(target)
