@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.schemas import KIND_COLUMNS, KINDS, struct_of
 from ledgerlake.sources import raw_lines as rl
-from ledgerlake.tables import read_back, read_table, run_folder, write_partitioned
+from ledgerlake.tables import read_back, read_table, run_folder, spread, write_partitioned
 
 RAW_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()), T.StructField("kind", T.StringType()),
@@ -24,8 +24,33 @@ def typed_table_schema(kind: str) -> T.StructType:
                                            ("quarter", T.IntegerType())])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_typed_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A written typed table with its declared schema; empty when nothing was written for the kind."""
+    schema = typed_table_schema(kind)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tsv_lines")
+    """The archive-line table, spread over the cluster's cores if it arrives in few splits."""
+    return spread(read_table(spark, data_dir, "tsv_lines"))
+
+
+def lines_and_headers(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Archive lines plus their header table, written once below folder (see raw_lines)."""
+    archive_lines = lines(spark, data_dir)
+    return archive_lines, rl.materialize_headers(archive_lines, f"{folder}/headers")
+
+
+def _scratch(spark: SparkSession, job: str) -> str:
+    return run_folder(spark, job)
 
 
 def write_raw_tables(spark: SparkSession, archive_lines: DataFrame, path: str) -> DataFrame:
@@ -46,37 +71,44 @@ def quarter_raw_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def typed_num_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number files of all archives typed into the number schema by header name."""
-    return rl.typed_load(lines(spark, data_dir), "num")
+    archive_lines, h = lines_and_headers(spark, data_dir, _scratch(spark, "typed_num"))
+    return rl.typed_load(archive_lines, "num", h)
 
 
 def typed_sub_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submission files typed by header name; codes and zip texts stay intact."""
-    return rl.typed_load(lines(spark, data_dir), "sub")
+    archive_lines, h = lines_and_headers(spark, data_dir, _scratch(spark, "typed_sub"))
+    return rl.typed_load(archive_lines, "sub", h)
 
 
 def typed_pre_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presentation files typed by header name; repeated and unknown names resolved."""
-    return rl.typed_load(lines(spark, data_dir), "pre")
+    archive_lines, h = lines_and_headers(spark, data_dir, _scratch(spark, "typed_pre"))
+    return rl.typed_load(archive_lines, "pre", h)
 
 
 def typed_tag_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxonomy files typed by header name."""
-    return rl.typed_load(lines(spark, data_dir), "tag")
+    archive_lines, h = lines_and_headers(spark, data_dir, _scratch(spark, "typed_tag"))
+    return rl.typed_load(archive_lines, "tag", h)
 
 
 def header_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data file's header against the expected columns of its kind."""
-    return rl.header_conformance(lines(spark, data_dir))
+    archive_lines, h = lines_and_headers(spark, data_dir, _scratch(spark, "header_conformance"))
+    return rl.header_conformance(archive_lines, h)
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-empty numeric fields that typing turned into null, across all four kinds."""
-    return rl.cast_failures(lines(spark, data_dir))
+    archive_lines, h = lines_and_headers(spark, data_dir, _scratch(spark, "cast_failures"))
+    return rl.cast_failures(archive_lines, header_table=h)
 
 
 def ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines whose field count differs from their header's."""
-    return rl.ragged_rows(lines(spark, data_dir))
+    archive_lines, h = lines_and_headers(spark, data_dir, _scratch(spark, "ragged_rows"))
+    return rl.ragged_rows(archive_lines, h)
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,28 +124,29 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def write_typed_tables(spark: SparkSession, archive_lines: DataFrame, folder: str) -> dict[str, str]:
+def write_typed_tables(spark: SparkSession, archive_lines: DataFrame, folder: str,
+                       header_table: DataFrame | None = None) -> dict[str, str]:
     """Write typed num, sub, pre and tag tables (partitioned by period) from complete archives.
 
-    An archive lacking one of the four data files is treated as failed and
-    contributes no rows. Reloading a period replaces its partitions.
+    All four kinds are bound and typed in one pass and written once,
+    partitioned by kind, year and quarter; the folder ``kind=<k>`` is the
+    typed table of kind k (read it with ``typed_table_schema(k)``). An archive
+    lacking one of the four data files is treated as failed and contributes
+    no rows. Reloading a period replaces its partitions.
     """
     complete = rl.complete_archive_lines(archive_lines)
-    paths = {}
-    for kind in KINDS:
-        typed = rl.typed_load(complete, kind).drop("archive", "line_no")
-        typed = typed.withColumn("year", F.regexp_extract("source_file", r"^([0-9]{4})q", 1).cast("int")) \
-                     .withColumn("quarter", F.regexp_extract("source_file", r"q([1-4])$", 1).cast("int"))
-        paths[kind] = f"{folder}/{kind}"
-        write_partitioned(typed, paths[kind], ["year", "quarter"])
-    return paths
+    if header_table is None:
+        header_table = rl.materialize_headers(complete, f"{folder}/_headers")
+    typed = rl.typed_all(rl.bound_all(complete, header_table))
+    write_partitioned(typed, f"{folder}/typed", ["kind", "year", "quarter"])
+    return {k: f"{folder}/typed/kind={k}" for k in KINDS}
 
 
 def archive_to_typed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert archives into typed tables per kind and period; return the per-member load report."""
-    archive_lines = lines(spark, data_dir)
     folder = run_folder(spark, "typed_tables", output_dir)
-    write_typed_tables(spark, archive_lines, folder)
-    report = rl.member_report(archive_lines)
+    archive_lines, h = lines_and_headers(spark, data_dir, folder)
+    write_typed_tables(spark, archive_lines, folder, h)
+    report = rl.member_report(archive_lines, h)
     report.write.mode("overwrite").parquet(f"{folder}/load_report")
     return read_back(spark, f"{folder}/load_report", REPORT_SCHEMA)

@@ -13,14 +13,14 @@ from ledgerlake.operators.ordering import number_within_groups
 from ledgerlake.schemas import KINDS, TABLE_OF_KIND
 from ledgerlake.sources import json_files as jf
 from ledgerlake.sources import raw_lines as rl
-from ledgerlake.tables import read_table, run_folder
+from ledgerlake.tables import read_table, run_folder, spread
 
 CHUNK_RECORDS = 200
 BUNDLE_RECORDS = 1000
 
 
 def _files(spark, data_dir):
-    return read_table(spark, data_dir, "json_files")
+    return spread(read_table(spark, data_dir, "json_files"))
 
 
 def json_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,9 @@ def json_combined_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_records(lines: DataFrame, scratch_path: str) -> DataFrame:
     """Raw records as JSON objects, numbered from 0 per (year, quarter, kind) by (archive, line_no)."""
-    return number_within_groups(rl.json_records(lines), ["year", "quarter", "kind"], ["archive", "line_no"],
+    lines = spread(lines)
+    h = rl.materialize_headers(lines, f"{scratch_path}_headers")
+    return number_within_groups(rl.json_records(lines, h), ["year", "quarter", "kind"], ["archive", "line_no"],
                                 "record_no", scratch_path)
 
 

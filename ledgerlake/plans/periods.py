@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.periods import archive_quarter, archive_year
 from ledgerlake.operators import statements as st
-from ledgerlake.plans.ingest import typed_table_schema, write_raw_tables, write_typed_tables
+from ledgerlake.plans.ingest import path_exists, read_typed_table, write_raw_tables, write_typed_tables
 from ledgerlake.sources import index_pages, listing
 from ledgerlake.tables import read_table, run_folder, write_partitioned
 
@@ -40,12 +40,6 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("bucket", T.StringType()), T.Struc
                                 T.StructField("quarter", T.IntegerType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def refresh_periods(spark: SparkSession, actions: DataFrame, archive_lines: DataFrame, folder: str) -> list[tuple]:
     """Load every 'load' period not loaded before, then rebuild the marts of those periods.
 
@@ -58,7 +52,7 @@ def refresh_periods(spark: SparkSession, actions: DataFrame, archive_lines: Data
     """
     progress = f"{folder}/loaded"
     todo = actions.where(F.col("action") == "load").select("bucket", "year", "quarter")
-    if _exists(spark, progress):
+    if path_exists(spark, progress):
         todo = todo.join(spark.read.schema(PROGRESS_SCHEMA).parquet(progress), ["bucket", "year", "quarter"], "left_anti")
     todo = [tuple(r) for r in todo.collect()]
     if not todo:
@@ -74,7 +68,7 @@ def refresh_periods(spark: SparkSession, actions: DataFrame, archive_lines: Data
     in_periods = F.lit(False)
     for y, q in periods:
         in_periods = in_periods | ((F.col("year") == y) & (F.col("quarter") == q))
-    typed = {k: spark.read.schema(typed_table_schema(k)).parquet(p).where(in_periods) for k, p in paths.items()}
+    typed = {k: read_typed_table(spark, p, k).where(in_periods) for k, p in paths.items()}
     marts = st.statement_mart(typed["num"], typed["sub"], typed["pre"], stmts=st.STATEMENTS)
     write_partitioned(marts, f"{folder}/marts", ["statement_type", "year", "quarter"])
     wanted.write.mode("append").parquet(progress)

@@ -11,7 +11,10 @@ null. Typed loads bind fields to the member's header by name, so the three
 historical column layouts of num.txt all land in one schema. Headers are one
 row per (archive, member), joined to the data lines: Spark broadcasts that
 small side when its measured size allows, otherwise joins by key with skewed
-members split.
+members split. Jobs write the header table to a scratch table first
+(``materialize_headers``) so that Spark sees its real, measured size: without
+that, the planner estimates both sides from the same input file and may pick
+the data lines as the side to broadcast.
 """
 
 from __future__ import annotations
@@ -66,7 +69,13 @@ def headers(lines: DataFrame) -> DataFrame:
                                      split_fields(F.col("text")).alias("header")))
 
 
-def bound_lines(lines: DataFrame, kind: str) -> DataFrame:
+def materialize_headers(lines: DataFrame, path: str) -> DataFrame:
+    """Write the header table (one row per archive member) and read it back with its real size."""
+    headers(lines).write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def bound_lines(lines: DataFrame, kind: str, header_table: DataFrame | None = None) -> DataFrame:
     """Data lines of one kind with the raw text field bound to each of the kind's columns.
 
     A field binds to the header name at its position; the first of repeated
@@ -75,7 +84,7 @@ def bound_lines(lines: DataFrame, kind: str) -> DataFrame:
     Returns archive, member, line_no, the header and one ``_raw_<column>`` per column.
     """
     cols = names(KIND_COLUMNS[kind])
-    h = headers(lines).where(F.col("kind") == kind).select(
+    h = (header_table if header_table is not None else headers(lines)).where(F.col("kind") == kind).select(
         F.col("archive").alias("_h_archive"), F.col("member").alias("_h_member"), "header",
         *[F.array_position("header", c).alias(f"_pos_{c}") for c in cols])
     d = data_lines(lines).where(F.col("kind") == kind).select(
@@ -86,24 +95,79 @@ def bound_lines(lines: DataFrame, kind: str) -> DataFrame:
     return joined.select("archive", "member", "line_no", "header", "fields", *raw)
 
 
-def typed_load(lines: DataFrame, kind: str) -> DataFrame:
+def _all_columns() -> list[tuple[str, object]]:
+    """Every column of the four kinds once, in first-seen order (no name has two types)."""
+    seen: dict[str, object] = {}
+    for k in KINDS:
+        for c, t in KIND_COLUMNS[k]:
+            seen.setdefault(c, t)
+    return list(seen.items())
+
+
+ALL_COLUMNS = _all_columns()
+
+
+def bound_all(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
+    """Data lines of all four kinds bound by header name to the union of the kinds' columns.
+
+    One join and one projection serve every kind: a column a kind does not
+    have is simply absent from its headers and therefore null. Returns
+    archive, member, kind, year, quarter, line_no, the header and field
+    counts, and one ``_raw_<column>`` per column.
+    """
+    cols = [c for c, _ in ALL_COLUMNS]
+    h = (header_table if header_table is not None else headers(lines)).select(
+        F.col("archive").alias("_h_archive"), F.col("member").alias("_h_member"),
+        F.size("header").alias("header_fields"), "header",
+        *[F.array_position("header", c).alias(f"_pos_{c}") for c in cols])
+    d = data_lines(lines).select("archive", "member", "kind", "year", "quarter", "line_no",
+                                 split_fields(F.col("text")).alias("fields"))
+    joined = d.join(h, (F.col("archive") == F.col("_h_archive")) & (F.col("member") == F.col("_h_member")))
+    raw = [empty_to_null(F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("fields", F.col(f"_pos_{c}").cast("int"))))
+           .alias(f"_raw_{c}") for c in cols]
+    return joined.select("archive", "member", "kind", "year", "quarter", "line_no", "header", "header_fields",
+                         F.size("fields").alias("line_fields"), *raw)
+
+
+def typed_all(bound: DataFrame) -> DataFrame:
+    """Typed columns of every kind from ``bound_all`` output, plus kind, period and lineage."""
+    typed = [typed_field(F.col(f"_raw_{c}"), t).alias(c) for c, t in ALL_COLUMNS]
+    return bound.select("kind", "year", "quarter", *typed, archive_label("archive").alias("source_file"))
+
+
+def cast_null_count(bound: DataFrame) -> Column:
+    """Per bound line: non-empty fields of its kind's numeric columns that typing made null."""
+    terms = []
+    for c, t in ALL_COLUMNS:
+        if not is_numeric_type(t):
+            continue
+        kinds = [k for k in KINDS if c in names(KIND_COLUMNS[k])]
+        lost = F.col("kind").isin(kinds) & F.col(f"_raw_{c}").isNotNull() & typed_field(F.col(f"_raw_{c}"), t).isNull()
+        terms.append(lost.cast("long"))
+    total = terms[0]
+    for x in terms[1:]:
+        total = total + x
+    return total
+
+
+def typed_load(lines: DataFrame, kind: str, header_table: DataFrame | None = None) -> DataFrame:
     """Data lines of one kind typed into the kind's schema by header name, with lineage.
 
     Whole-number columns take the trimmed field when it denotes a whole number
     in range; amounts take the trimmed field as a decimal; text is kept exactly.
     ``source_file`` is the archive's period label 'YYYYqN'.
     """
-    b = bound_lines(lines, kind)
+    b = bound_lines(lines, kind, header_table)
     typed = [typed_field(F.col(f"_raw_{c}"), t).alias(c) for c, t in KIND_COLUMNS[kind]]
     return b.select("archive", "line_no", *typed, archive_label("archive").alias("source_file"))
 
 
-def cast_failures(lines: DataFrame, kinds=KINDS) -> DataFrame:
+def cast_failures(lines: DataFrame, kinds=KINDS, header_table: DataFrame | None = None) -> DataFrame:
     """Every non-empty bound field of a numeric column that typing turned into null."""
     parts = []
     for kind in kinds:
         numeric = [(c, t) for c, t in KIND_COLUMNS[kind] if is_numeric_type(t)]
-        b = bound_lines(lines, kind)
+        b = bound_lines(lines, kind, header_table)
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_value"),
                                    typed_field(F.col(f"_raw_{c}"), t).isNull().alias("_lost"))
                           for c, t in numeric])
@@ -116,9 +180,9 @@ def cast_failures(lines: DataFrame, kinds=KINDS) -> DataFrame:
     return out
 
 
-def ragged_rows(lines: DataFrame) -> DataFrame:
+def ragged_rows(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Data lines whose tab-separated field count differs from their header's."""
-    h = headers(lines).select(F.col("archive").alias("_h_archive"), F.col("member").alias("_h_member"),
+    h = (header_table if header_table is not None else headers(lines)).select(F.col("archive").alias("_h_archive"), F.col("member").alias("_h_member"),
                               F.size("header").alias("header_fields"))
     d = data_lines(lines).select("archive", "member", "line_no", F.size(split_fields(F.col("text"))).alias("line_fields"))
     joined = d.join(h, (F.col("archive") == F.col("_h_archive")) & (F.col("member") == F.col("_h_member")))
@@ -132,11 +196,11 @@ def _kind_literal(mapping: dict[str, list[str]]) -> Column:
     return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.array(*[F.lit(n) for n in v]))])
 
 
-def header_conformance(lines: DataFrame) -> DataFrame:
+def header_conformance(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Each data file's header against its kind's expected columns (sorted name lists)."""
     expected = {k: names(KIND_COLUMNS[k]) for k in KINDS}
     required = {k: [c for c in expected[k] if c not in OPTIONAL_COLUMNS[k]] for k in KINDS}
-    h = headers(lines)
+    h = header_table if header_table is not None else headers(lines)
     exp_all, exp_req = _kind_literal(expected)[F.col("kind")], _kind_literal(required)[F.col("kind")]
     repeated = F.filter(F.array_distinct("header"),
                         lambda x: F.size(F.filter(F.col("header"), lambda y: y == x)) > 1)
@@ -148,10 +212,11 @@ def header_conformance(lines: DataFrame) -> DataFrame:
                           & (F.size("repeated") == 0))
 
 
-def unknown_columns(lines: DataFrame) -> DataFrame:
+def unknown_columns(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Header names outside each member's kind columns, sorted and distinct."""
     expected = {k: names(KIND_COLUMNS[k]) for k in KINDS}
-    return headers(lines).select("archive", "member", F.array_sort(
+    h = header_table if header_table is not None else headers(lines)
+    return h.select("archive", "member", F.array_sort(
         F.array_except("header", _kind_literal(expected)[F.col("kind")])).alias("unknown_columns"))
 
 
@@ -188,28 +253,34 @@ def complete_archive_lines(lines: DataFrame) -> DataFrame:
     return lines.join(ok, F.col("archive") == F.col("_ok_archive"), "left_semi")
 
 
-def member_report(lines: DataFrame) -> DataFrame:
-    """Per (archive, member) of the four kinds: data lines, ragged lines, cast nulls, unknown names."""
-    d = data_lines(lines).groupBy("archive", "member").agg(F.count(F.lit(1)).alias("data_lines"))
-    r = ragged_rows(lines).groupBy("archive", "member").agg(F.count(F.lit(1)).alias("ragged_lines"))
-    c = cast_failures(lines).groupBy("archive", "member").agg(F.count(F.lit(1)).alias("cast_nulls"))
-    base = headers(lines).select("archive", "member", "year", "quarter").join(
-        unknown_columns(lines), ["archive", "member"])
-    out = (base.join(d, ["archive", "member"], "left").join(r, ["archive", "member"], "left")
-               .join(c, ["archive", "member"], "left"))
+def member_report(lines: DataFrame, header_table: DataFrame | None = None,
+                  bound: DataFrame | None = None) -> DataFrame:
+    """Per (archive, member) of the four kinds: data lines, ragged lines, cast nulls, unknown names.
+
+    The three counts come from one aggregation over the bound lines.
+    """
+    h = header_table if header_table is not None else headers(lines)
+    b = bound if bound is not None else bound_all(lines, h)
+    counts = b.groupBy("archive", "member").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.sum((F.col("line_fields") != F.col("header_fields")).cast("long")).alias("ragged_lines"),
+        F.sum(cast_null_count(b)).alias("cast_nulls"))
+    base = h.select("archive", "member", "year", "quarter").join(unknown_columns(lines, h), ["archive", "member"])
+    out = base.join(counts, ["archive", "member"], "left")
     return out.select("archive", "member", "year", "quarter",
                       *[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x) for x in ("data_lines", "ragged_lines", "cast_nulls")],
                       "unknown_columns")
 
 
-def json_records(lines: DataFrame) -> DataFrame:
+def json_records(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """One JSON object per data line, keyed by the member's header names, values as strings.
 
     The first of repeated header names wins; missing and empty fields are
     JSON null; extra fields are dropped.
     """
-    h = headers(lines).select(F.col("archive").alias("_h_archive"), F.col("member").alias("_h_member"),
-                              "header", F.array_distinct("header").alias("keys"))
+    h = (header_table if header_table is not None else headers(lines)).select(
+        F.col("archive").alias("_h_archive"), F.col("member").alias("_h_member"),
+        "header", F.array_distinct("header").alias("keys"))
     d = data_lines(lines).select("archive", "member", "kind", "year", "quarter", "line_no",
                                  split_fields(F.col("text")).alias("fields"))
     joined = d.join(h, (F.col("archive") == F.col("_h_archive")) & (F.col("member") == F.col("_h_member")))

@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition an input that arrives in fewer splits than the cluster has cores.
+
+    Large tables already arrive in many file splits and pass through
+    unchanged; a small table stored as one file would otherwise run every
+    per-row step in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder this session writes job outputs and scratch tables to."""
     root = spark.conf.get("spark.checkpoint.dir", None)

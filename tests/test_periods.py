@@ -110,7 +110,7 @@ def test_refresh_loads_once_and_builds_marts(spark, out_dir):
     assert {(r.year, r.quarter, r.action) for r in actions.collect()} == {(2020, 1, "load"), (2020, 2, "incomplete")}
     assert refresh_periods(spark, actions, lines, out_dir) == [("bkt", 2020, 1)]
     marts = spark.read.parquet(f"{out_dir}/marts").collect()
-    typed_num = spark.read.parquet(f"{out_dir}/typed/num").collect()
+    typed_num = spark.read.parquet(f"{out_dir}/typed/typed/kind=num").collect()
     assert len(typed_num) == 1 and typed_num[0].source_file == "2020q1"
     assert len(marts) == 1 and float(marts[0].total_value) == 10.0 and marts[0].company_name == "Co"
     assert refresh_periods(spark, actions, lines, out_dir) == []
