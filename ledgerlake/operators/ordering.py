@@ -26,17 +26,20 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
     Null group values form groups like other values.
     """
     spark = df.sparkSession
-    # The tie-breaker spreads rows with equal keys (a hot value, or a group with
-    # no order at all) over several range partitions instead of one.
-    tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
-    keys = list(group_cols) + list(order_cols) + ["_tie"]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.withColumn("_tie", tie)
-       .repartitionByRange(n, *keys)
-       .sortWithinPartitions(*keys)
-       .withColumn(_PART, F.spark_partition_id())
-       .withColumn(_SEQ, F.monotonically_increasing_id())
-       .write.mode("overwrite").parquet(scratch_path))
+    if order_cols:
+        # The tie-breaker spreads rows with equal keys (a hot value) over several
+        # range partitions instead of one.
+        tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
+        keys = list(group_cols) + list(order_cols) + ["_tie"]
+        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        arranged = df.withColumn("_tie", tie).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    else:
+        # Any order will do: the input partitions already spread a large group,
+        # so rows are only brought together by group inside each partition.
+        arranged = df.sortWithinPartitions(*group_cols).withColumn("_tie", F.lit(0))
+    (arranged.withColumn(_PART, F.spark_partition_id())
+             .withColumn(_SEQ, F.monotonically_increasing_id())
+             .write.mode("overwrite").parquet(scratch_path))
     staged = spark.read.parquet(scratch_path)
     blocks = staged.groupBy(_PART, *group_cols).agg(F.min(_SEQ).alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

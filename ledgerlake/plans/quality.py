@@ -101,37 +101,31 @@ def run_quality_suite(spark: SparkSession, num: DataFrame, sub: DataFrame, pre:
                       tag: DataFrame, facts: DataFrame, folder: str) -> DataFrame:
     """Evaluate all declared checks, store every check's failing rows, write the report.
 
-    Each table's violations are computed in one pass and written once,
-    partitioned by rule, so each check's failing rows form their own table
-    (``<folder>/<table>_violations/rule=<rule>``); composite-key groups are
-    written to ``<folder>/pre_composite_key``. The report has one row per
-    declared check, hand-written repeats included, with the number of rows
-    (groups, for the composite key) it returns.
+    Each table's violations are computed in one pass, and all of them are
+    written in a single job partitioned by table and rule, so each check's
+    failing rows form their own table
+    (``<folder>/failures/table_name=<table>/rule=<rule>``, read with the
+    table's schema). Composite-key groups are stored the same way with their
+    row counts. The report has one row per declared check, hand-written
+    repeats included, with the number of rows (groups, for the composite key)
+    it returns; a failing check never stops the others.
     """
-    outputs = {
-        "num": q.num_violations(num, sub),
-        "sub": q.sub_violations(sub),
-        "pre": q.pre_violations(pre),
-        "tag": q.tag_violations(tag),
-    }
-    counts = []
-    for table, viol in outputs.items():
-        path = f"{folder}/{table}_violations"
-        write_partitioned(viol, path, ["rule"])
-        stored = spark.read.parquet(path)
-        counts.append(stored.groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
-                            .select(F.lit(table).alias("table_name"), "rule", "failures"))
-    fact_path = f"{folder}/fact_violations"
-    write_partitioned(q.fact_violations(facts), fact_path, ["fact_table", "rule"])
-    counts.append(spark.read.parquet(fact_path).groupBy(F.col("fact_table").alias("table_name"), "rule")
+    parts = [
+        q.num_violations(num, sub).withColumn("table_name", F.lit("num")),
+        q.sub_violations(sub).withColumn("table_name", F.lit("sub")),
+        q.pre_violations(pre).withColumn("table_name", F.lit("pre")),
+        q.tag_violations(tag).withColumn("table_name", F.lit("tag")),
+        q.fact_violations(facts).withColumnRenamed("fact_table", "table_name"),
+        q.duplicate_keys(pre, list(q.PRE_KEY_CHECK.columns))
+         .withColumn("rule", F.lit(q.PRE_KEY_CHECK.rule)).withColumn("table_name", F.lit("pre")),
+    ]
+    failures = parts[0]
+    for p in parts[1:]:
+        failures = failures.unionByName(p, allowMissingColumns=True)
+    path = f"{folder}/failures"
+    write_partitioned(failures, path, ["table_name", "rule"])
+    found = (spark.read.parquet(path).groupBy("table_name", "rule")
                   .agg(F.count(F.lit(1)).alias("failures")))
-    key_path = f"{folder}/pre_composite_key"
-    q.duplicate_keys(pre, list(q.PRE_KEY_CHECK.columns)).write.mode("overwrite").parquet(key_path)
-    counts.append(spark.read.parquet(key_path).agg(F.count(F.lit(1)).alias("failures"))
-                  .select(F.lit("pre").alias("table_name"), F.lit(q.PRE_KEY_CHECK.rule).alias("rule"), "failures"))
-    found = counts[0]
-    for c in counts[1:]:
-        found = found.unionByName(c)
     catalogue = spark.createDataFrame(
         [(i, c.table, c.check_name, c.rule) for i, c in enumerate(q.ALL_CHECKS)],
         "ord int, table_name string, check_name string, rule string")

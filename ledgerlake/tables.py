@@ -55,7 +55,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
 
     Rewriting a partition is idempotent, so a rerun after a failure or a reload
     of one period never duplicates rows and leaves other periods untouched.
+    Rows are first rebalanced by the partition columns, so each partition is
+    written by few tasks (few files) and adaptive execution splits a partition
+    holding a large share of the rows into pieces of the advisory size.
     """
+    if partition_cols:
+        df = df.hint("rebalance", *partition_cols)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     for k, v in options.items():
         w = w.option(k, v)
