@@ -22,14 +22,19 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
     return ex.preview(read_table(spark, data_dir, "fs_num"), n)
 
 
-def _company_facts(spark, data_dir, period=None):
-    num, pre, sub = (read_table(spark, data_dir, t) for t in ("fs_num", "fs_pre", "fs_sub"))
-    return st.facts_with_company(st.statement_facts(num, pre, stmts=("BS",), period=period), sub)
-
-
 def search_matches(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
-    """All balance-sheet facts of companies whose name contains the term (no row cap)."""
-    return ex.search_facts(_company_facts(spark, data_dir), term)
+    """All balance-sheet facts of companies whose name contains the term (no row cap).
+
+    The name test runs on the submissions first; numbers and lines are then
+    semi-joined to the matching filings, so the fact join only touches the
+    filings a search hits.
+    """
+    num, pre, sub = (read_table(spark, data_dir, t) for t in ("fs_num", "fs_pre", "fs_sub"))
+    matching = sub.where(ex.name_matches(F.col("name"), term))
+    keys = matching.select(F.col("adsh").alias("_m_adsh")).distinct()
+    num = num.join(keys, F.col("adsh") == F.col("_m_adsh"), "left_semi")
+    pre = pre.join(keys, F.col("adsh") == F.col("_m_adsh"), "left_semi")
+    return st.facts_with_company(st.statement_facts(num, pre, stmts=("BS",)), matching)
 
 
 def company_search(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:

@@ -91,3 +91,9 @@ def test_approx_summary_bounds(spark, request, which):
             target = q * (n - 1)
             ranks = [k for k, v in enumerate(col) if v == a[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_adhoc_default_query_matches_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(jobs.adhoc_sql(spark, data_dir), data_dir, "adhoc_sql_default")
