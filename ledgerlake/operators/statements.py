@@ -32,27 +32,31 @@ def _lines_of(pre: DataFrame, stmts, period: tuple[int, int] | None = None) -> D
     """Presentation lines of the given statements with their period key (case-sensitive stmt)."""
     lines = with_period_key(stage_pre(in_period(pre, period))).where(F.col("stmt").isin(list(stmts)))
     return lines.select(
-        F.col("adsh").alias("_l_adsh"), F.col("tag").alias("_l_tag"),
+        F.col("adsh").alias("_l_adsh"), F.col("tag").alias("_l_tag"), F.col("version").alias("_l_version"),
         F.col(PERIOD_KEY).alias("_l_pk"), "stmt", "plabel")
 
 
+def _line_match(match_version: bool):
+    cond = ((F.col("adsh") == F.col("_l_adsh")) & (F.col("tag") == F.col("_l_tag"))
+            & (F.col(PERIOD_KEY) == F.col("_l_pk")))
+    return cond & (F.col("version") == F.col("_l_version")) if match_version else cond
+
+
 def statement_facts(num: DataFrame, pre: DataFrame, stmts=("BS",),
-                    period: tuple[int, int] | None = None, value_default=-1) -> DataFrame:
+                    period: tuple[int, int] | None = None, value_default=-1,
+                    match_version: bool = False) -> DataFrame:
     """Row-level fact: every staged number paired with every line printing its concept.
 
-    Pairs share adsh, tag and period; version is ignored, so a concept printed
-    on k lines gives k rows, and repeated rows multiply. Null adsh or tag never
-    match. ``stmts`` selects the statements (exact, case-sensitive codes).
-    With ``period`` both inputs are filtered before the join.
+    Pairs share adsh, tag and period; version is ignored unless
+    ``match_version``, so a concept printed on k lines gives k rows, and
+    repeated rows multiply. Null adsh or tag never match. ``stmts`` selects
+    the statements (exact, case-sensitive codes). With ``period`` both inputs
+    are filtered before the join.
     """
     staged = with_period_key(stage_num(in_period(num, period), value_default=value_default)).select(
-        "adsh", "tag", "value", "year", "quarter", PERIOD_KEY)
+        "adsh", "tag", "version", "value", "year", "quarter", PERIOD_KEY)
     lines = _lines_of(pre, stmts, period)
-    joined = staged.join(
-        lines,
-        (F.col("adsh") == F.col("_l_adsh")) & (F.col("tag") == F.col("_l_tag"))
-        & (F.col(PERIOD_KEY) == F.col("_l_pk")),
-        "inner")
+    joined = staged.join(lines, _line_match(match_version), "inner")
     return joined.select(*FACT_OUTPUT)
 
 
@@ -132,7 +136,7 @@ def report_date_rank(lines: DataFrame) -> DataFrame:
 
 
 def statement_mart(num: DataFrame, sub: DataFrame, pre: DataFrame, stmts=("BS",),
-                   period: tuple[int, int] | None = None) -> DataFrame:
+                   period: tuple[int, int] | None = None, match_version: bool = False) -> DataFrame:
     """Sum of unstaged values per the twelve mart columns and period, for the given statements.
 
     Numbers are first summed per (adsh, tag, uom, ddate, qtrs, period), which
@@ -140,17 +144,18 @@ def statement_mart(num: DataFrame, sub: DataFrame, pre: DataFrame, stmts=("BS",)
     before any join: the result is the same as summing after the joins, but
     the very large filings shrink to one row per concept, unit, date and
     duration before they are shuffled. A group whose values are all null has
-    a null total; each line printing a concept counts it once more.
+    a null total; each line printing a concept counts it once more. With
+    ``match_version`` a number pairs only with lines of its own version.
     """
-    nums = with_period_key(in_period(num, period).select("adsh", "tag", "uom", "ddate", "qtrs", "value", "source_file"))
-    partial = (nums.groupBy("adsh", "tag", "uom", "ddate", "qtrs", "year", "quarter", PERIOD_KEY)
-                   .agg(F.sum("value").alias("value")))
+    nums = with_period_key(in_period(num, period).select("adsh", "tag", "version", "uom", "ddate", "qtrs", "value",
+                                                         "source_file"))
+    keys = ["adsh", "tag", "uom", "ddate", "qtrs", "year", "quarter", PERIOD_KEY] + (["version"] if match_version else [])
+    partial = nums.groupBy(*keys).agg(F.sum("value").alias("value"))
     lines = with_period_key(stage_pre(in_period(pre, period))).where(F.col("stmt").isin(list(stmts)))
-    lines = lines.select(F.col("adsh").alias("_l_adsh"), F.col("tag").alias("_l_tag"),
+    lines = lines.select(F.col("adsh").alias("_l_adsh"), F.col("tag").alias("_l_tag"), F.col("version").alias("_l_version"),
                          F.col(PERIOD_KEY).alias("_l_pk"), F.col("stmt").alias("statement_type"), "plabel")
     joined = (partial.join(_filings(sub, period), (F.col("adsh") == F.col("_s_adsh")) & (F.col(PERIOD_KEY) == F.col("_s_pk")))
-                     .join(lines, (F.col("adsh") == F.col("_l_adsh")) & (F.col("tag") == F.col("_l_tag"))
-                           & (F.col(PERIOD_KEY) == F.col("_l_pk"))))
+                     .join(lines, _line_match(match_version)))
     renamed = (joined.withColumnRenamed("uom", "unit_of_measure")
                      .withColumnRenamed("ddate", "report_date"))
     return renamed.groupBy(*MART_KEYS, "year", "quarter").agg(F.sum("value").alias("total_value")).select(*MART_OUTPUT)

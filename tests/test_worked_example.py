@@ -82,3 +82,13 @@ def test_search_and_checks(spark, example_dir):
     assert [tuple(r) for r in quality.pre_duplicate_keys(spark, example_dir).collect()] == [("A1", 3, 1, 2)]
     quotes = explore.search_matches(spark, example_dir, term="o'ex").collect()
     assert {r.adsh for r in quotes} == {"A2"}
+
+
+def test_match_version_option(spark, example_dir):
+    from ledgerlake.operators import statements as st
+    num = spark.read.parquet(f"{example_dir}/fs_num.parquet")
+    pre = spark.read.parquet(f"{example_dir}/fs_pre.parquet")
+    sub = spark.read.parquet(f"{example_dir}/fs_sub.parquet")
+    assert st.statement_facts(num, pre, match_version=True).count() == 6
+    tags = {r.tag for r in st.statement_mart(num, sub, pre, match_version=True).collect()}
+    assert tags == {"Assets", "Equity"}
