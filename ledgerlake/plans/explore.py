@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import deliveries
 from ledgerlake.operators import explore as ex
 from ledgerlake.operators import statements as st
 from ledgerlake.operators.statistics import describe_approx, describe_exact
@@ -123,3 +124,13 @@ def search_summary(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
     total = matches.agg(F.count(F.lit(1)).alias("matching_rows")).withColumn("column_name", F.lit("value"))
     return total.join(stats, "column_name").select(
         "matching_rows", F.col("count").alias("value_count"), "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def redelivered_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings delivered in more than one quarterly set, with their first and last delivery period."""
+    return deliveries.redelivered_filings(read_table(spark, data_dir, "fs_sub"))
+
+
+def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings delivered in a later quarter than they were filed, with the lag in quarters."""
+    return deliveries.late_filings(read_table(spark, data_dir, "fs_sub"))

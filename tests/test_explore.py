@@ -97,3 +97,11 @@ def test_approx_summary_bounds(spark, request, which):
 def test_adhoc_default_query_matches_reference_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(jobs.adhoc_sql(spark, data_dir), data_dir, "adhoc_sql_default")
+
+
+@pytest.mark.parametrize("job,sql", [(jobs.redelivered_filings, "redelivered_filings"),
+                                     (jobs.late_filings, "late_filings")])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_delivery_queries_match_reference_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)
