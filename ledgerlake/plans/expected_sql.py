@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs: plain DuckDB-dialect queries over the
+"""Expected-result SQL kept beside the jobs: plain DuckDB-dialect queries over the
 delivered tables (registered as views under their table names) that state
 what a job returns. Tests compare the jobs with them."""
 

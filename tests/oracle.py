@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import duckdb
 
-from ledgerlake.plans.reference_sql import load_sql
+from ledgerlake.plans.expected_sql import load_sql
 
 
 def duckdb_rows(data_dir: str, sql: str):

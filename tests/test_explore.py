@@ -1,4 +1,4 @@
-"""Exploration jobs: reference SQL where the result is fixed, containment and bounds elsewhere."""
+"""Exploration jobs: expected SQL where the result is fixed, containment and bounds elsewhere."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlake.plans import explore as jobs
 from tests.oracle import assert_same, duckdb_rows, normalise
-from ledgerlake.plans.reference_sql import load_sql
+from ledgerlake.plans.expected_sql import load_sql
 
 CASES = [
     (jobs.row_counts, "row_counts"),
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
 
@@ -94,7 +94,7 @@ def test_approx_summary_bounds(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_adhoc_default_query_matches_reference_sql(spark, request, which):
+def test_adhoc_default_query_matches_expected_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(jobs.adhoc_sql(spark, data_dir), data_dir, "adhoc_sql_default")
 
@@ -102,6 +102,6 @@ def test_adhoc_default_query_matches_reference_sql(spark, request, which):
 @pytest.mark.parametrize("job,sql", [(jobs.redelivered_filings, "redelivered_filings"),
                                      (jobs.late_filings, "late_filings")])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_delivery_queries_match_reference_sql(spark, request, which, job, sql):
+def test_delivery_queries_match_expected_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)

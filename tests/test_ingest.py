@@ -1,4 +1,4 @@
-"""Raw-line ingest against reference SQL, plus load-behaviour checks on built inputs."""
+"""Raw-line ingest against expected SQL, plus load-behaviour checks on built inputs."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
 

@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,json_cols", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, json_cols):
+def test_matches_expected_sql(spark, request, which, job, sql, json_cols):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql, json_cols=json_cols)
 

@@ -1,4 +1,4 @@
-"""Statement facts, metrics and marts against their reference SQL, on real and odd tables."""
+"""Statement facts, metrics and marts against their expected SQL, on real and odd tables."""
 
 from __future__ import annotations
 
@@ -28,6 +28,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] + ":" + c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)

@@ -29,7 +29,7 @@ def test_raw_stream_matches_batch_in_small_batches_and_survives_restart(spark, o
     assert first == batch
 
 
-def test_raw_stream_job_matches_reference_sql(spark, sf001):
+def test_raw_stream_job_matches_expected_sql(spark, sf001):
     assert_same(raw_ingest.streaming_raw_ingest(spark, sf001), sf001, "quarter_raw_ingest")
 
 
@@ -46,5 +46,5 @@ def test_json_stream_matches_batch_and_survives_restart(spark, odd, out_dir):
     assert quarantined == {r.path for r in json_jobs.malformed_json_files(spark, odd).collect()}
 
 
-def test_json_stream_job_matches_reference_sql(spark, sf001):
+def test_json_stream_job_matches_expected_sql(spark, sf001):
     assert_same(json_records.streaming_json_record_load(spark, sf001), sf001, "json_record_load", json_cols=(3,))
