@@ -32,7 +32,7 @@ def search_matches(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM)
     """
     num, pre, sub = (read_table(spark, data_dir, t) for t in ("fs_num", "fs_pre", "fs_sub"))
     matching = sub.where(ex.name_matches(F.col("name"), term))
-    keys = matching.select(F.col("adsh").alias("_m_adsh")).distinct()
+    keys = matching.select(F.col("adsh").alias("_m_adsh"))
     num = num.join(keys, F.col("adsh") == F.col("_m_adsh"), "left_semi")
     pre = pre.join(keys, F.col("adsh") == F.col("_m_adsh"), "left_semi")
     return st.facts_with_company(st.statement_facts(num, pre, stmts=("BS",)), matching)
