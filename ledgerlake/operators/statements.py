@@ -125,14 +125,34 @@ def statement_lines(num: DataFrame, sub: DataFrame, pre: DataFrame, stmts=None,
         "statement_type", "plabel", "value", "year", "quarter")
 
 
+def dense_rank_desc(df: DataFrame, partition_cols: list[str], order_col: str, out_col: str) -> DataFrame:
+    """Dense rank of ``order_col`` (largest first) within ``partition_cols``, nulls forming groups.
+
+    A dense rank depends only on the distinct order values of a partition, so
+    the ranks are computed over the distinct (partition, value) pairs, found by
+    an aggregation with partial aggregates, and joined back. A partition
+    holding a large share of the rows is thus never sorted in one task.
+    """
+    cols = list(dict.fromkeys(list(partition_cols) + [order_col]))
+    values = df.select(*cols).distinct()
+    w = Window.partitionBy(*partition_cols).orderBy(F.col(order_col).desc())
+    ranks = values.withColumn(out_col, F.dense_rank().over(w))
+    ranks = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in cols], out_col)
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return df.join(ranks, cond).drop(*[f"_r_{c}" for c in cols])
+
+
 def report_date_rank(lines: DataFrame) -> DataFrame:
     """Dense rank of report_date, newest first, among rows equal in the mart columns and period.
 
     report_date is itself one of the partition columns, so every row ranks 1;
     the marts compute the rank this way and never filter on it.
     """
-    w = Window.partitionBy(*MART_KEYS, "year", "quarter").orderBy(F.col("report_date").desc())
-    return lines.withColumn("rn", F.dense_rank().over(w))
+    keys = MART_KEYS + ["year", "quarter"]
+    return dense_rank_desc(lines, keys, "report_date", "rn").select(*lines.columns, "rn")
 
 
 def statement_mart(num: DataFrame, sub: DataFrame, pre: DataFrame, stmts=("BS",),

@@ -31,3 +31,14 @@ CASES = [
 def test_matches_expected_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_dense_rank_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from ledgerlake.operators.statements import dense_rank_desc
+    rows = [("a", 1), ("a", 3), ("a", 3), ("a", None), ("b", 2), (None, 5), (None, 5), (None, 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    want = df.withColumn("r", F.dense_rank().over(Window.partitionBy("k").orderBy(F.col("v").desc())))
+    got = dense_rank_desc(df, ["k"], "v", "r")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
