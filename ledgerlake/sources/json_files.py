@@ -56,12 +56,26 @@ def documents(files: DataFrame) -> DataFrame:
     return docs.select("path", *counts, F.to_json("_doc").alias("doc"))
 
 
-def section_views(recs: DataFrame) -> dict[str, DataFrame]:
-    """The balance-sheet, cash-flow and income views: each is every record, unfiltered."""
-    return {s: recs for s in SECTIONS}
+SECTION_STATEMENTS = {"Balance Sheet": "BS", "Cash Flow": "CF", "Income Statement": "IS"}
 
 
-def combined_view(recs: DataFrame) -> DataFrame:
+def section_views(recs: DataFrame, route_by_stmt: bool = False) -> dict[str, DataFrame]:
+    """The balance-sheet, cash-flow and income views.
+
+    By default each view is every record, unfiltered. With ``route_by_stmt``
+    a view keeps only records whose ``stmt`` field is its statement code.
+    """
+    if not route_by_stmt:
+        return {s: recs for s in SECTIONS}
+    stmt = F.get_json_object(F.col("record"), "$.stmt")
+    return {s: recs.where(stmt == F.lit(code)) for s, code in SECTION_STATEMENTS.items()}
+
+
+def combined_view(recs: DataFrame, route_by_stmt: bool = False) -> DataFrame:
     """Union of the three section views, each copy tagged with its section_type."""
+    if route_by_stmt:
+        stmt = F.get_json_object(F.col("record"), "$.stmt")
+        section = F.create_map(*[x for s, c in SECTION_STATEMENTS.items() for x in (F.lit(c), F.lit(s))])[stmt]
+        return recs.select(section.alias("section_type"), *recs.columns).where(F.col("section_type").isNotNull())
     tags = F.array(*[F.lit(s) for s in SECTIONS])
     return recs.select(F.explode(tags).alias("section_type"), *recs.columns)

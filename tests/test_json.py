@@ -95,3 +95,15 @@ def test_chunk_ingest_skips_existing_period(spark, sf001, out_dir):
     first = jobs.json_chunk_ingest(spark, sf001, output_dir=out_dir).count()
     again = jobs.json_chunk_ingest(spark, sf001, output_dir=out_dir).count()
     assert first == again
+
+
+def test_route_by_stmt_option(spark):
+    # made-up records: two presentation lines and one number without a statement
+    recs = spark.createDataFrame([("p", 0, "pre", '{"stmt": "BS"}'), ("p", 1, "pre", '{"stmt": "CF"}'),
+                                  ("n", 0, "num", '{"value": 1}')],
+                                 "path string, element_index int, kind string, record string")
+    views = jf.section_views(recs, route_by_stmt=True)
+    assert {k: v.count() for k, v in views.items()} == {"Balance Sheet": 1, "Cash Flow": 1, "Income Statement": 0}
+    assert sorted(r.section_type for r in jf.combined_view(recs, route_by_stmt=True).collect()) == [
+        "Balance Sheet", "Cash Flow"]
+    assert jf.combined_view(recs).count() == 9
