@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import period_filter
 from ledgerlake.operators.staging import PERIOD_KEY, period_key_of, stage_num, stage_pre, with_period_key
-from ledgerlake.schemas import MART_KEYS, names, LINE_COLUMNS
+from ledgerlake.schemas import MART_KEYS
 
 STATEMENTS = ("BS", "IS", "CF")
 FACT_OUTPUT = ["adsh", "tag", "value", "stmt", "plabel", "year", "quarter"]
-LINE_OUTPUT = names(LINE_COLUMNS)
 MART_OUTPUT = MART_KEYS + ["year", "quarter", "total_value"]
 
 

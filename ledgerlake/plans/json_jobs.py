@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions.json_text import as_array, array_at
 from ledgerlake.functions.periods import label_quarter, label_year
@@ -143,13 +142,6 @@ def json_chunk_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return combined
 
 
-BUNDLE_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()), T.StructField("quarter", T.IntegerType()),
-    T.StructField("bundle_no", T.IntegerType()),
-    *[T.StructField(f"n_{k}", T.LongType()) for k in KINDS],
-])
-
-
 def bundle_documents(tables: dict[str, DataFrame], scratch_path: str, n: int = BUNDLE_RECORDS) -> DataFrame:
     """Spread each period's rows of each table over documents {num: [...], pre: [...], ...}.
 

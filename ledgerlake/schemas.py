@@ -80,8 +80,6 @@ MART_KEYS = [
 MART_COLUMNS = [c for c in LINE_COLUMNS if c[0] != "value"] + [("total_value", AMOUNT)]
 MART_SCHEMA = _struct(MART_COLUMNS)
 
-NUMERIC_KINDS = (T.LongType, T.IntegerType, T.DecimalType, T.DoubleType, T.FloatType, T.ShortType)
-
 
 def names(cols: list[tuple[str, T.DataType]]) -> list[str]:
     return [n for n, _ in cols]
