@@ -8,9 +8,12 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.periods import archive_quarter, archive_year
 from ledgerlake.operators import statements as st
+from ledgerlake.plans.ingest import lines as ingest_lines
 from ledgerlake.plans.ingest import path_exists, read_typed_table, write_raw_tables, write_typed_tables
+from ledgerlake.plans.quality import run_quality_suite
+from ledgerlake.schemas import MART_SCHEMA
 from ledgerlake.sources import index_pages, listing
-from ledgerlake.tables import read_table, run_folder, write_partitioned
+from ledgerlake.tables import read_back, read_table, run_folder, write_partitioned
 
 DEFAULT_YEAR = 2023
 
@@ -84,3 +87,22 @@ def conditional_quarter_refresh(spark: SparkSession, data_dir: str, output_dir:
     folder = output_dir or run_folder(spark, "quarter_refresh")
     refresh_periods(spark, actions, read_table(spark, data_dir, "tsv_lines"), folder)
     return actions
+
+
+def archive_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From archive lines to statement marts and quality results, in one run folder.
+
+    Archives holding all four data files are typed into partitioned tables
+    (with lineage), the three statement marts are built from those typed
+    tables for every period, and the quality suite runs over the typed tables
+    and their row-level facts, storing its failing rows. Returns the marts.
+    """
+    folder = run_folder(spark, "archive_to_marts", output_dir)
+    archive_lines = ingest_lines(spark, data_dir)
+    paths = write_typed_tables(spark, archive_lines, f"{folder}/typed")
+    typed = {k: read_typed_table(spark, p, k).drop("year", "quarter") for k, p in paths.items()}
+    marts = st.statement_mart(typed["num"], typed["sub"], typed["pre"], stmts=st.STATEMENTS)
+    write_partitioned(marts, f"{folder}/marts", ["statement_type", "year", "quarter"])
+    facts = st.statement_facts(typed["num"], typed["pre"], stmts=st.STATEMENTS)
+    run_quality_suite(spark, typed["num"], typed["sub"], typed["pre"], typed["tag"], facts, f"{folder}/quality")
+    return read_back(spark, f"{folder}/marts", MART_SCHEMA)

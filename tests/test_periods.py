@@ -114,3 +114,17 @@ def test_refresh_loads_once_and_builds_marts(spark, out_dir):
     assert len(typed_num) == 1 and typed_num[0].source_file == "2020q1"
     assert len(marts) == 1 and float(marts[0].total_value) == 10.0 and marts[0].company_name == "Co"
     assert refresh_periods(spark, actions, lines, out_dir) == []
+
+
+def test_archive_to_marts_equals_marts_of_typed_loads(spark, odd):
+    from collections import Counter as C
+    from pyspark.sql import functions as F
+    from ledgerlake.operators import statements as st
+    from ledgerlake.plans import ingest
+    from ledgerlake.sources import raw_lines as rl
+    got = C(tuple(r) for r in jobs.archive_to_marts(spark, odd).collect())
+    lines = rl.complete_archive_lines(ingest.lines(spark, odd))
+    typed = {k: rl.typed_load(lines, k).drop("archive", "line_no") for k in ("num", "sub", "pre")}
+    want = C(tuple(r) for r in st.statement_mart(typed["num"], typed["sub"], typed["pre"], stmts=st.STATEMENTS)
+             .select(*[F.col(c) for c in st.MART_OUTPUT]).collect())
+    assert got == want and len(got) > 0
