@@ -22,9 +22,12 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def nan_as_null(text: Column) -> Column:
-    """Rewrite bare NaN tokens outside string literals to null."""
+    """Rewrite bare NaN tokens outside string literals to null.
+
+    Texts without the letters NaN anywhere skip both regular-expression passes.
+    """
     tagged = F.regexp_replace(text, f"({_STRING})|NaN", "$1null")
-    return F.regexp_replace(tagged, f"({_STRING})null", "$1")
+    return F.when(text.contains("NaN"), F.regexp_replace(tagged, f"({_STRING})null", "$1")).otherwise(text)
 
 
 # A JSON string no delivered document contains: its JSON text (with an escaped
