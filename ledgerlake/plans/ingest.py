@@ -150,3 +150,15 @@ def archive_to_typed_tables(spark: SparkSession, data_dir: str, output_dir: str
     report = rl.member_report(archive_lines, h)
     report.write.mode("overwrite").parquet(f"{folder}/load_report")
     return read_back(spark, f"{folder}/load_report", REPORT_SCHEMA)
+
+
+def load_archive(spark: SparkSession, data_dir: str, archive: str, output_dir: str | None = None) -> dict[str, str]:
+    """Load one archive into typed tables, refusing it when a required data file is missing.
+
+    Raises ``IncompleteArchiveError`` naming the missing members; otherwise
+    writes the archive's typed tables (partitioned by period, replacing a
+    previous load of the same period) and returns their paths.
+    """
+    one = lines(spark, data_dir).where(F.col("archive") == archive)
+    rl.require_complete(rl.archive_members(one))
+    return write_typed_tables(spark, one, run_folder(spark, "archive_load", output_dir))

@@ -86,3 +86,14 @@ def test_typed_tables_skip_incomplete_and_reload_in_place(spark, odd, out_dir):
     assert first["num"] == expected and complete > 0
     written = spark.read.parquet(paths["num"]).where(F.col("source_file").isNull()).count()
     assert written == 0
+
+
+def test_load_archive_refuses_incomplete_and_loads_complete(spark, sf001, out_dir):
+    members = {r.archive: r for r in rl.archive_members(jobs.lines(spark, sf001)).collect()}
+    bad = next(a for a, r in members.items() if not r.complete)
+    good = next(a for a, r in members.items() if r.complete)
+    with pytest.raises(rl.IncompleteArchiveError, match=members[bad].missing[0]):
+        jobs.load_archive(spark, sf001, bad, out_dir)
+    paths = jobs.load_archive(spark, sf001, good, out_dir)
+    assert jobs.read_typed_table(spark, paths["num"], "num").count() == \
+        rl.typed_load(jobs.lines(spark, sf001).where(F.col("archive") == good), "num").count()
