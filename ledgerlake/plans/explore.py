@@ -11,6 +11,9 @@ from ledgerlake.operators import statements as st
 from ledgerlake.operators.statistics import describe_approx, describe_exact
 from ledgerlake.schemas import TABLE_OF_KIND
 from ledgerlake.sources.csv_export import read_csv_text, write_csv
+from ledgerlake.sources.json_files import combined_view, section_views
+from ledgerlake.sources.json_files import records as json_records
+from ledgerlake.sources.raw_lines import raw_records
 from ledgerlake.tables import read_table, run_folder
 
 NUMBER_COLUMNS = ["ddate", "qtrs", "value"]
@@ -80,24 +83,46 @@ GROUP BY f.year, f.quarter
 """
 
 
-def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the typed tables and the three row-level facts as temporary views.
+NAMESPACES = ("typed", "fact", "raw", "json")
 
-    Views: NUM, SUB, PRE, TAG and FACT_BALANCE_SHEET, FACT_INCOME_STATEMENT,
-    FACT_CASHFLOW (the facts are computed lazily when a query uses them).
-    """
-    tables = {k.upper(): read_table(spark, data_dir, t) for k, t in TABLE_OF_KIND.items()}
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    facts = {"FACT_BALANCE_SHEET": "BS", "FACT_INCOME_STATEMENT": "IS", "FACT_CASHFLOW": "CF"}
-    for name, stmt in facts.items():
-        st.statement_facts(tables["NUM"], tables["PRE"], stmts=(stmt,)).createOrReplaceTempView(name)
-    return list(tables) + list(facts)
 
+def register_views(spark: SparkSession, data_dir: str, namespaces=("typed", "fact")) -> list[str]:
+    """Register the tables of the chosen namespaces as temporary views; returns their names.
 
-def adhoc_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
+    typed: NUM, SUB, PRE, TAG. fact: FACT_BALANCE_SHEET, FACT_INCOME_STATEMENT,
+    FACT_CASHFLOW (computed lazily when a query uses them). raw: RAW_NUM,
+    RAW_PRE, RAW_SUB, RAW_TAG (all-string records of the archive lines). json:
+    JSON_BS, JSON_CF, JSON_IS and their union JSON_FV.
+    """
+    names = []
+    tables = {k.upper(): read_table(spark, data_dir, t) for k, t in TABLE_OF_KIND.items()}
+    if "typed" in namespaces:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+            names.append(name)
+    if "fact" in namespaces:
+        for name, stmt in {"FACT_BALANCE_SHEET": "BS", "FACT_INCOME_STATEMENT": "IS", "FACT_CASHFLOW": "CF"}.items():
+            st.statement_facts(tables["NUM"], tables["PRE"], stmts=(stmt,)).createOrReplaceTempView(name)
+            names.append(name)
+    if "raw" in namespaces:
+        raw = raw_records(read_table(spark, data_dir, "tsv_lines"))
+        for kind in TABLE_OF_KIND:
+            raw.where(F.col("kind") == kind).createOrReplaceTempView(f"RAW_{kind.upper()}")
+            names.append(f"RAW_{kind.upper()}")
+    if "json" in namespaces:
+        recs = json_records(read_table(spark, data_dir, "json_files"))
+        for view, df in zip(("JSON_BS", "JSON_CF", "JSON_IS"), section_views(recs).values()):
+            df.createOrReplaceTempView(view)
+            names.append(view)
+        combined_view(recs).createOrReplaceTempView("JSON_FV")
+        names.append("JSON_FV")
+    return names
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_SQL, args: dict | None = None,
+              namespaces=("typed", "fact")) -> DataFrame:
     """Run a Spark SQL query over the loaded tables; values are bound as parameters, never spliced."""
-    register_views(spark, data_dir)
+    register_views(spark, data_dir, namespaces)
     return spark.sql(query, args=args if args is not None else {"since": 2009})
 
 

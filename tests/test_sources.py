@@ -79,3 +79,15 @@ def test_adhoc_sql_binds_values(spark, sf001):
     n = explore.adhoc_sql(spark, sf001, "SELECT COUNT(*) AS n FROM SUB WHERE name = :name",
                           {"name": "x' OR '1'='1"}).first().n
     assert n == 0
+
+
+def test_adhoc_sql_over_raw_and_json_namespaces(spark, sf001):
+    names = explore.register_views(spark, sf001, explore.NAMESPACES)
+    assert {"NUM", "FACT_CASHFLOW", "RAW_NUM", "JSON_FV"} <= set(names)
+    raw = explore.adhoc_sql(spark, sf001, "SELECT COUNT(*) AS n FROM RAW_SUB WHERE n_fields >= :k", {"k": 1},
+                            namespaces=("raw",)).first().n
+    _, want = duckdb_rows(sf001, "SELECT COUNT(*) FROM tsv_lines WHERE member = 'sub.txt' AND line_no > 0 "
+                                 "AND regexp_replace(line, '\\r$', '') <> ''")
+    assert raw == want[0][0]
+    n = explore.adhoc_sql(spark, sf001, "SELECT COUNT(*) AS n FROM JSON_FV", {}, namespaces=("json",)).first().n
+    assert n == 3 * spark.table("JSON_BS").count()
