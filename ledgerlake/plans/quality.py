@@ -124,7 +124,8 @@ def run_quality_suite(spark: SparkSession, num: DataFrame, sub: DataFrame, pre:
         failures = failures.unionByName(p, allowMissingColumns=True)
     path = f"{folder}/failures"
     write_partitioned(failures, path, ["table_name", "rule"])
-    found = (spark.read.parquet(path).groupBy("table_name", "rule")
+    # read with the union's schema: a run in which no check fails writes no files
+    found = (spark.read.schema(failures.schema).parquet(path).groupBy("table_name", "rule")
                   .agg(F.count(F.lit(1)).alias("failures")))
     catalogue = spark.createDataFrame(
         [(i, c.table, c.check_name, c.rule) for i, c in enumerate(q.ALL_CHECKS)],

@@ -107,3 +107,18 @@ def test_route_by_stmt_option(spark):
     assert sorted(r.section_type for r in jf.combined_view(recs, route_by_stmt=True).collect()) == [
         "Balance Sheet", "Cash Flow"]
     assert jf.combined_view(recs).count() == 9
+
+
+@pytest.mark.parametrize("n_records,chunks", [(0, 0), (200, 1), (201, 2), (450, 3)])
+def test_chunk_boundaries(spark, n_records, chunks):
+    # made-up numbered records of one kind and period
+    rows = [(2020, 1, "num", i, f"b/archives/2020_Q1.zip", i + 1, json.dumps({"i": str(i), "x": None}))
+            for i in range(n_records)]
+    df = spark.createDataFrame(rows, "year int, quarter int, kind string, record_no long, archive string, "
+                                     "line_no long, record string")
+    out = sorted(jobs.chunk_records(df).collect(), key=lambda r: r.chunk_no)
+    assert len(out) == chunks
+    assert [r.n_records for r in out] == [min(200, n_records - 200 * c) for c in range(chunks)]
+    if out:
+        first = json.loads(out[0].body)
+        assert first[0] == {"i": "0", "x": None} and out[-1].name == f"num_{chunks - 1}.json.gz"

@@ -91,3 +91,11 @@ def test_adhoc_sql_over_raw_and_json_namespaces(spark, sf001):
     assert raw == want[0][0]
     n = explore.adhoc_sql(spark, sf001, "SELECT COUNT(*) AS n FROM JSON_FV", {}, namespaces=("json",)).first().n
     assert n == 3 * spark.table("JSON_BS").count()
+
+
+def test_empty_archive_gives_no_lines(spark, out_dir):
+    path = os.path.join(out_dir, "b", "archives", "2021_Q1.zip")
+    os.makedirs(os.path.dirname(path))
+    with zipfile.ZipFile(path, "w"):
+        pass
+    assert archives.unpack_archives(spark, out_dir).count() == 0
