@@ -99,9 +99,16 @@ def existing_periods(spark: SparkSession, path: str) -> list[str]:
             if s.isDirectory() and s.getPath().getName().startswith("period=")]
 
 
+def _written_files(spark: SparkSession, path: str, partitions: list[str]) -> DataFrame:
+    """Written text files (one row per file) with their partition values; empty when none were written."""
+    if not existing_periods(spark, path):
+        return spark.createDataFrame([], ", ".join(["value string"] + [f"{p} string" for p in partitions]))
+    return spark.read.option("wholetext", "true").text(path)
+
+
 def load_chunk_files(spark: SparkSession, path: str) -> DataFrame:
     """Load written chunk files: one semi-structured row per record, with its chunk position."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = _written_files(spark, path, ["period", "name"])
     parsed = files.select("period", "name", F.try_parse_json("value").alias("_doc"))
     return parsed.select(
         F.regexp_extract("period", r"^([0-9]{4})q", 1).cast("int").alias("year"),
@@ -184,7 +191,7 @@ def json_bundle_ingest(spark: SparkSession, data_dir: str, n: int = BUNDLE_RECOR
     (docs.select(period_dir().alias("period"), "bundle_no", "doc")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period", "bundle_no").text(f"{folder}/bundles"))
-    files = spark.read.option("wholetext", "true").text(f"{folder}/bundles")
+    files = _written_files(spark, f"{folder}/bundles", ["period", "bundle_no"])
     loaded = files.select("period", F.col("bundle_no").cast("int"), F.try_parse_json("value").alias("_doc")) \
                   .where(F.col("_doc").isNotNull())
     counts = [F.size(array_at(F.col("_doc"), f"$.{k}")).cast("long").alias(f"n_{k}") for k in KINDS]

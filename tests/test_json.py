@@ -122,3 +122,14 @@ def test_chunk_boundaries(spark, n_records, chunks):
     if out:
         first = json.loads(out[0].body)
         assert first[0] == {"i": "0", "x": None} and out[-1].name == f"num_{chunks - 1}.json.gz"
+
+
+def test_jobs_on_empty_inputs(spark, out_dir):
+    from ledgerlake.schemas import KIND_SCHEMAS, TABLE_OF_KIND
+    empty = f"{out_dir}/empty"
+    spark.createDataFrame([], "archive string, member string, line_no long, line string") \
+         .write.parquet(f"{empty}/tsv_lines.parquet")
+    for kind, table in TABLE_OF_KIND.items():
+        spark.createDataFrame([], KIND_SCHEMAS[kind]).write.parquet(f"{empty}/{table}.parquet")
+    assert jobs.json_chunk_ingest(spark, empty).count() == 0
+    assert jobs.json_bundle_ingest(spark, empty).count() == 0
