@@ -2,12 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from ledgerlake.llm import quality_rules, sharding
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlake.llm import decontamination, language_id, quality_rules, samples, secret_scan, sharding, token_lexicon
 from ledgerlake.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
+TOKENIZER = "word_bpe_49k.json"
+
+
+def _digest(parts: Column) -> Column:
+    """Lower-case SHA-256 of an array of strings joined by commas."""
+    return F.sha2(F.array_join(parts, ","), 256)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; held_out marks the others."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language_id.learn_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, and digest and list of their positions."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    net = secret_scan.train_network(secret_scan.labelled_findings(
+        samples.sampled(docs, "doc_id", secret_scan.TRAINING_DOCUMENTS)))
+    base = F.filter("findings", lambda f: f["kind"] != "network")
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda found: F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+    return secret_scan.find_secrets(docs, net).select(
+        "doc_id", count("assign"), count("access"), count("hex"), _digest(places(base)).alias("base_sha256"),
+        F.array_join(places(F.col("findings")), ",").alias("spans"))
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document: words hit, items found and their digest."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = decontamination.find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        _digest(F.col("item_ids")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document by the tokenizer file in the folder TOKENIZER_DIR names: count and digests."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    encoded = token_lexicon.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

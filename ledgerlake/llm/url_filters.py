@@ -59,16 +59,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     asked = (distinct.where(F.col("_host").isNotNull() & F.col("fetched_at").isNotNull())
              .select("page_id", "url", "fetched_at", F.explode(domains).alias("host")))
     lists = validity_intervals(entries)
-    active = ((asked["host"] == lists["host"]) & (asked["fetched_at"] >= lists["valid_from"])
-              & (lists["valid_to"].isNull() | (asked["fetched_at"] < lists["valid_to"])))
-    found = asked.join(lists, active).select("page_id", "url", "fetched_at", asked["host"], "action", "list_name")
+    found = asked.alias("a").join(lists.alias("l"), F.expr(
+        "a.host = l.host and a.fetched_at >= l.valid_from and (l.valid_to is null or a.fetched_at < l.valid_to)"
+    )).select("page_id", "url", "fetched_at", "a.host", "action", "list_name")
     by_entry = found.groupBy("page_id", "url", "fetched_at", "host", "action").agg(
         F.sort_array(F.collect_set("list_name")).alias("lists"))
     strongest = F.struct(F.length("host"), F.col("action") == "block", "host", "action", "lists")
     judged = by_entry.groupBy("page_id", "url", "fetched_at").agg(F.max(strongest).alias("best"))
-    same = [rows[c].eqNullSafe(judged[c]) for c in ("page_id", "url", "fetched_at")]
-    return rows.join(judged, same[0] & same[1] & same[2], "left").select(
-        rows["page_id"], rows["url"], rows["fetched_at"],
-        F.coalesce("best.action", F.lit("none")).alias("verdict"),
-        F.col("best.host").alias("matched_host"),
-        F.coalesce("best.lists", F.array().cast("array<string>")).alias("matched_lists"))
+    same = " and ".join(f"c.{name} <=> j.{name}" for name in ("page_id", "url", "fetched_at"))
+    return rows.alias("c").join(judged.alias("j"), F.expr(same), "left").select(
+        "c.page_id", "c.url", "c.fetched_at",
+        F.coalesce("j.best.action", F.lit("none")).alias("verdict"),
+        F.col("j.best.host").alias("matched_host"),
+        F.coalesce("j.best.lists", F.array().cast("array<string>")).alias("matched_lists"))

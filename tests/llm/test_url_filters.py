@@ -1,3 +1,4 @@
+import re
 from datetime import datetime as dt
 from random import Random
 
@@ -9,7 +10,7 @@ def brute_force(page, entries):
     _, url, at = page
     if url is None or at is None or "://" not in url:
         return "none", None, []
-    host = url.split("://")[1].split("/")[0].split("@")[-1].split(":")[0].lower()
+    host = re.split("[/?#]", url.split("://")[1])[0].split("@")[-1].split(":")[0].lower()
     state = {}
     order = {"remove": 0, "allow": 1, "block": 2}
     for name, h, action, when in sorted((e for e in entries if None not in e), key=lambda e: (e[3], order[e[2]])):
