@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language_id, quality_rules, samples, secret_scan, sharding, token_lexicon
+from ledgerlake.llm import (
+    decontamination, language_id, line_dedup, near_duplicates, quality_rules, samples, secret_scan, sharding, token_lexicon,
+)
 from ledgerlake.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -65,3 +67,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, rule results and verdict for every document."""
     return quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many lines it has and which of them repeat a line kept elsewhere."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    repeated = line_dedup.find_repeated_lines(docs)
+    counted = docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"))
+    return counted.join(repeated, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_repeated"),
+        F.coalesce("lines", F.array().cast("array<int>")).alias("repeated_lines"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document; the smallest doc_id of each group is kept."""
+    grouped = near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
