@@ -1,10 +1,10 @@
 """Group similar items whose candidates share buckets, without comparing all pairs of a bucket.
 
-A bucket may hold a large part of all items. Its members are first compared with
-one of them, the hub; whatever proves similar becomes one component and needs no
-further comparison among itself. Only members of different components are then
-compared, with further hubs, until every pair of a bucket is either connected or
-compared. All steps are joins and aggregations over written tables.
+A bucket may hold a large part of all items. Each item is first compared with one
+other of its buckets; whatever proves similar becomes one component and needs no
+further comparison among itself. Members outside a bucket's largest component
+then become hubs, which are compared with all members of other components, until
+every pair of a bucket is either connected or compared. All steps are joins and aggregations over written tables.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Hubs that a bucket gets in the second round; each later round has eight times as many, so that rounds stay few.
+#: Rounds in which each item meets one other only.
+SINGLE_ROUNDS = 2
+#: Hubs that a bucket gets in the round after those; each later round has eight times as many, so that rounds stay few.
 HUBS = 64
 
 
@@ -74,12 +76,32 @@ def group_similar(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     against its likeliest partner first; that settles most others, and only pairs
     still apart follow.
     """
-    shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    members = tables.store(members.distinct().join(shared.select("bucket", "hub"), "bucket"))
-    pairs = members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    members = members.where("node <> hub").drop("hub")
-    links, components, n_hubs = None, None, HUBS
+    shared = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    members = tables.store(members.distinct().join(shared.select("bucket"), "bucket"))
+    links, components, round_ = None, None, 0
     while True:
+        known = members.withColumn("component", F.col("node"))
+        if components is not None:
+            known = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        sizes = known.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("node").alias("first"))
+        largest = sizes.groupBy("bucket").agg(F.max_by(F.struct("component", "first"), F.struct("n", "component")).alias("main"),
+                                              F.count("*").alias("parts")).where("parts > 1")
+        members = tables.store(known.join(largest.select("bucket", F.col("main.component").alias("main"), "main.first"), "bucket"))
+        if members.isEmpty():
+            return components if components is not None else members.select("node", "component")
+        outside = members.where("component <> main")
+        members = members.select("bucket", "node", "component")
+        if round_ < SINGLE_ROUNDS:
+            pairs = outside.groupBy(F.col("node").alias("a")).agg(F.max_by("first", F.xxhash64("first", F.lit(round_))).alias("b"))
+        else:
+            place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+            hubs = outside.select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"), place.alias("place"))
+            hubs = tables.store(hubs.where(F.col("place") <= HUBS * 8 ** (round_ - SINGLE_ROUNDS)).drop("place"))
+            met = members.join(hubs, "bucket").where("component <> hub_component")
+            pairs = met.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+            members = members.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        members = members.select("bucket", "node")
+        round_ += 1
         pending = tables.store(compare(pairs))
         likeliest = tables.store(pending.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b")))
         for first in (True, False):
@@ -91,18 +113,3 @@ def group_similar(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
             if not found.isEmpty():
                 links = found if links is None else links.union(found)
                 components = connected_components(links, tables)
-        known = members if components is None else members.join(components.withColumnRenamed("component", "known"), "node", "left")
-        labelled = known.select("bucket", "node", (F.coalesce("known", "node") if components is not None else F.col("node")).alias("component"))
-        sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        open_ = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        members = tables.store(labelled.join(open_.where("parts > 1").select("bucket", "main"), "bucket"))
-        if members.isEmpty():
-            return components if components is not None else members.select("node", "component")
-        order = Window.partitionBy("bucket").orderBy("node")
-        hubs = (members.where("component <> main").withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_hubs)
-                .select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component")))
-        hubs = tables.store(hubs)
-        met = members.join(hubs, "bucket").where("component <> hub_component")
-        pairs = met.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-        members = members.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
-        n_hubs *= 8

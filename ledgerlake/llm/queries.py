@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    decontamination, language_id, line_dedup, near_duplicates, quality_rules, samples, secret_scan, sharding, token_lexicon,
+    decontamination, language_id, line_dedup, near_duplicates, passage_dedup, quality_rules, samples,
+    secret_scan, sharding, token_lexicon,
 )
 from ledgerlake.tables import read_table
 
@@ -83,3 +84,10 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document; the smallest doc_id of each group is kept."""
     grouped = near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that an earlier document has too, and a digest of the rest."""
+    cut = passage_dedup.cut_repeated_passages(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
