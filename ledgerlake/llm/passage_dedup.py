@@ -29,7 +29,7 @@ RANGE_TEXT_BYTES = 3_000_000
 SAMPLE_DOCUMENTS = 2_000
 
 _byte_values = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
-_HEADER = np.dtype([("doc", "<i8"), ("start", "<i4"), ("anchor", "<i4"), ("size", "<i4")])
+_HEADER = np.dtype([("doc", "<i8"), ("start", "<i4"), ("anchor", "u1"), ("size", "u1")])
 
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -108,8 +108,9 @@ def _deal(splitters: np.ndarray):
                     head["anchor"], head["size"] = anchor[rows] - first[rows], size[rows]
                     known.append(bool(is_settled[rows[0]]))
                     body = b"" if known[-1] else _gather(data, first[rows], size[rows]).tobytes()
-                    packs.append(len(rows).to_bytes(8, "little") + pa.compress(head.tobytes() + body, codec="zstd", asbytes=True)
-                                 + (len(rows) * _HEADER.itemsize + len(body)).to_bytes(8, "little"))
+                    columns = b"".join(head[name].tobytes() for name in _HEADER.names)  # columns compress better than records
+                    packs.append(len(rows).to_bytes(8, "little") + pa.compress(columns + body, codec="zstd", asbytes=True)
+                                 + (len(columns) + len(body)).to_bytes(8, "little"))
                     parts.append(int(part[rows[0]]))
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(known), pa.array(packs, pa.binary())],
                                                  names=["range", "settled", "runs"])
@@ -120,7 +121,11 @@ def _deal(splitters: np.ndarray):
 def _unpack(pack: bytes) -> tuple[np.ndarray, np.ndarray]:
     rows = int.from_bytes(pack[:8], "little")
     raw = pa.decompress(pack[8:-8], int.from_bytes(pack[-8:], "little"), codec="zstd", asbytes=True)
-    return np.frombuffer(raw, _HEADER, rows), np.frombuffer(raw, np.uint8, offset=rows * _HEADER.itemsize)
+    heads, at = np.empty(rows, _HEADER), 0
+    for name in _HEADER.names:
+        heads[name] = np.frombuffer(raw, _HEADER[name], rows, at)
+        at += rows * _HEADER[name].itemsize
+    return heads, np.frombuffer(raw, np.uint8, offset=at)
 
 
 def repeated_strings(data: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +133,7 @@ def repeated_strings(data: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, n
     size, doc = heads["size"].astype(np.int64), heads["doc"]
     begin = np.cumsum(size) - size
     words = _eight_bytes(data)
-    anchor = begin + heads["anchor"]
+    anchor = begin + heads["anchor"].astype(np.int64)
 
     def refine(group: np.ndarray, key: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Split groups by a key; keeps the members of those that still have two documents, and their new groups."""
@@ -148,7 +153,7 @@ def repeated_strings(data: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, n
     count = size[runs] - PASSAGE_BYTES + 1
     run = np.repeat(runs, count)
     place = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-    group = np.repeat(group, count) * 64 + heads["anchor"][run] - place
+    group = np.repeat(group, count) * 64 + heads["anchor"][run].astype(np.int64) - place
     for step in (0, 8, 16, 24, 32, 40, PASSAGE_BYTES - 8):
         if not len(run):
             return run, place
@@ -183,7 +188,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, settled, pack in zip(*(batch.column(c).to_pylist() for c in ("range", "settled", "runs"))):
             heads, data = _unpack(pack)
             if settled:
-                yield spans(heads["doc"], heads["start"], heads["start"] + heads["size"])
+                yield spans(heads["doc"], heads["start"], heads["start"] + heads["size"].astype(np.int32))
                 continue
             if part != now and packs:
                 yield finish(packs)
