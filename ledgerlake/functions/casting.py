@@ -25,8 +25,14 @@ def whole_number(c: Column, target: T.DataType) -> Column:
     ('1e3' is 1000, '1.0' is 1, '0930' is 930); fractions, 'NaN', words and
     numbers outside the type's range give null.
     """
-    d = F.trim(c).try_cast(_DECIMAL)
-    return F.when(d == F.floor(d), d.try_cast(target))
+    text = F.trim(c)
+    number = r"^[+-]?(\d*)\.?(\d*?)0*(?:[eE]([+-]?\d+))?$"
+    whole, fraction = F.regexp_extract(text, number, 1), F.regexp_extract(text, number, 2)
+    exponent = F.coalesce(F.regexp_extract(text, number, 3).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.concat(whole, fraction), "0+$", "")
+    # The last digit other than zero must not stand behind the decimal point.
+    behind = F.length(digits) - F.length(whole) - exponent
+    return F.when((digits == "") | (behind <= 0), text.try_cast(_DECIMAL).try_cast(target))
 
 
 def decimal_amount(c: Column) -> Column:

@@ -14,9 +14,15 @@ breaks that array, so only texts that are exactly one JSON value parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key, which JSON allows; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 # A JSON string literal, unrolled so that long strings need no regex backtracking.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 

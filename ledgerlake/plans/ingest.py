@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.schemas import KIND_COLUMNS, KINDS, struct_of
 from ledgerlake.sources import raw_lines as rl
-from ledgerlake.tables import read_back, read_table, run_folder, spread, write_partitioned
+from ledgerlake.tables import path_exists, read_back, read_table, run_folder, write_partitioned
 
 RAW_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()), T.StructField("kind", T.StringType()),
@@ -24,12 +24,6 @@ def typed_table_schema(kind: str) -> T.StructType:
                                            ("quarter", T.IntegerType())])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_typed_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A written typed table with its declared schema; empty when nothing was written for the kind."""
     schema = typed_table_schema(kind)
@@ -39,8 +33,8 @@ def read_typed_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive-line table, spread over the cluster's cores if it arrives in few splits."""
-    return spread(read_table(spark, data_dir, "tsv_lines"))
+    """The archive-line table."""
+    return read_table(spark, data_dir, "tsv_lines")
 
 
 def lines_and_headers(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:

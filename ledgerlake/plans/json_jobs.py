@@ -6,20 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.json_text import as_array, array_at
+from ledgerlake.functions.json_text import accept_repeated_keys, as_array, array_at
 from ledgerlake.functions.periods import label_quarter, label_year
 from ledgerlake.operators.ordering import number_within_groups
 from ledgerlake.schemas import KINDS, TABLE_OF_KIND
 from ledgerlake.sources import json_files as jf
 from ledgerlake.sources import raw_lines as rl
-from ledgerlake.tables import read_table, run_folder, spread
+from ledgerlake.tables import read_table, run_folder
 
 CHUNK_RECORDS = 200
 BUNDLE_RECORDS = 1000
 
 
 def _files(spark, data_dir):
-    return spread(read_table(spark, data_dir, "json_files"))
+    accept_repeated_keys(spark)
+    return read_table(spark, data_dir, "json_files")
 
 
 def json_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,6 @@ def json_combined_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_records(lines: DataFrame, scratch_path: str) -> DataFrame:
     """Raw records as JSON objects, numbered from 0 per (year, quarter, kind) by (archive, line_no)."""
-    lines = spread(lines)
     h = rl.materialize_headers(lines, f"{scratch_path}_headers")
     return number_within_groups(rl.json_records(lines, h), ["year", "quarter", "kind"], ["archive", "line_no"],
                                 "record_no", scratch_path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,11 +11,11 @@ from pyspark.sql import types as T
 from ledgerlake.functions.periods import archive_quarter, archive_year
 from ledgerlake.operators import statements as st
 from ledgerlake.plans.ingest import lines as ingest_lines
-from ledgerlake.plans.ingest import path_exists, read_typed_table, write_raw_tables, write_typed_tables
+from ledgerlake.plans.ingest import read_typed_table, write_raw_tables, write_typed_tables
 from ledgerlake.plans.quality import run_quality_suite
 from ledgerlake.schemas import MART_SCHEMA
 from ledgerlake.sources import index_pages, listing
-from ledgerlake.tables import read_back, read_table, run_folder, write_partitioned
+from ledgerlake.tables import path_exists, read_back, read_table, run_folder, shared_root, write_partitioned
 
 DEFAULT_YEAR = 2023
 
@@ -49,42 +51,46 @@ def refresh_periods(spark: SparkSession, actions: DataFrame, archive_lines: Data
     Archive lines are matched to a period by bucket (the archive path's first
     segment) and by the period in the archive name. Raw and typed tables are
     written with dynamic partition overwrite, so a load interrupted midway is
-    simply redone; a period is recorded in ``<folder>/loaded`` only after its
+    simply redone; a period whose lines have not arrived yet stays to be loaded,
+    and one that was loaded is recorded in ``<folder>/loaded`` only after its
     marts are written, so a rerun repeats no finished load. Returns the
     periods loaded by this run.
     """
     progress = f"{folder}/loaded"
-    todo = actions.where(F.col("action") == "load").select("bucket", "year", "quarter")
+    keys = ["bucket", "year", "quarter"]
+    keyed = archive_lines.withColumns({"bucket": F.regexp_extract("archive", r"^([^/]+)/", 1), "year": archive_year("archive"),
+                                       "quarter": archive_quarter("archive")})
+    todo = actions.where(F.col("action") == "load").select(*keys).join(keyed, keys, "left_semi")
+    earlier = spark.createDataFrame([], PROGRESS_SCHEMA)
     if path_exists(spark, progress):
-        todo = todo.join(spark.read.schema(PROGRESS_SCHEMA).parquet(progress), ["bucket", "year", "quarter"], "left_anti")
-    todo = [tuple(r) for r in todo.collect()]
-    if not todo:
+        earlier = spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
+        todo = todo.join(earlier, keys, "left_anti")
+    wanted = spark.createDataFrame([tuple(r) for r in todo.distinct().collect()], PROGRESS_SCHEMA)
+    if wanted.isEmpty():
         return []
-    wanted = spark.createDataFrame(todo, PROGRESS_SCHEMA)
-    keyed = (archive_lines.withColumn("_bucket", F.regexp_extract("archive", r"^([^/]+)/", 1))
-                          .withColumn("_y", archive_year("archive")).withColumn("_q", archive_quarter("archive")))
-    lines = keyed.join(wanted, (F.col("_bucket") == F.col("bucket")) & (F.col("_y") == F.col("year"))
-                       & (F.col("_q") == F.col("quarter")), "left_semi").drop("_bucket", "_y", "_q")
+    # Tables have one partition per period for all buckets, so buckets loaded earlier are written again with the new ones.
+    periods = wanted.select("year", "quarter").distinct()
+    written = wanted.union(earlier.join(periods, ["year", "quarter"], "left_semi").select(*keys))
+    lines = keyed.join(written, keys, "left_semi").select(*archive_lines.columns)
     write_raw_tables(spark, lines, f"{folder}/raw")
     paths = write_typed_tables(spark, lines, f"{folder}/typed")
-    periods = sorted({(y, q) for _, y, q in todo})
-    in_periods = F.lit(False)
-    for y, q in periods:
-        in_periods = in_periods | ((F.col("year") == y) & (F.col("quarter") == q))
-    typed = {k: read_typed_table(spark, p, k).where(in_periods) for k, p in paths.items()}
+    typed = {k: read_typed_table(spark, p, k).join(F.broadcast(periods), ["year", "quarter"], "left_semi") for k, p in paths.items()}
     marts = st.statement_mart(typed["num"], typed["sub"], typed["pre"], stmts=st.STATEMENTS)
     write_partitioned(marts, f"{folder}/marts", ["statement_type", "year", "quarter"])
     wanted.write.mode("append").parquet(progress)
-    return todo
+    return [tuple(r) for r in wanted.collect()]
 
 
 def conditional_quarter_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide per landed period whether to skip, load or wait, and load the periods to load.
 
-    Returns one row per landed (bucket, year, quarter) with its action.
+    Returns one row per landed (bucket, year, quarter) with its action. Without
+    output_dir, each data folder has one lasting output folder, so that a later
+    run goes on where this one ended.
     """
     actions = listing.refresh_actions(read_table(spark, data_dir, "store_listing"))
-    folder = output_dir or run_folder(spark, "quarter_refresh")
+    source = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    folder = output_dir or f"{shared_root(spark)}/ledgerlake/quarter_refresh/{source}"
     refresh_periods(spark, actions, read_table(spark, data_dir, "tsv_lines"), folder)
     return actions
 

@@ -37,11 +37,12 @@ def _member_lines(data: bytes) -> Iterator[tuple[str, int, str]]:
         for info in zf.infolist():
             if info.is_dir():
                 continue
-            text = zf.read(info).decode("utf-8", errors="replace")
-            if text == "":
-                continue
-            for i, line in enumerate(text.split("\n")):
-                yield info.filename, i, line
+            number, line = -1, "\n"
+            with io.TextIOWrapper(zf.open(info), "utf-8", errors="replace", newline="\n") as text:
+                for number, line in enumerate(text):
+                    yield info.filename, number, line.removesuffix("\n")
+            if line.endswith("\n"):  # what follows the last line feed is a line too, as is an empty member
+                yield info.filename, number + 1, ""
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,10 +58,14 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(rows, columns=LINES_SCHEMA.fieldNames())
 
 
+def archive_lines(archives: DataFrame) -> DataFrame:
+    """Lines of all members of ZIP archives given as rows (archive, content)."""
+    return archives.select("archive", "content").mapInPandas(_unpack, LINES_SCHEMA)
+
+
 def unpack_archives(spark: SparkSession, root: str, pattern: str = "*.zip") -> DataFrame:
     """Archive lines of every ZIP below ``root``; ``archive`` is the path relative to ``root``."""
     root_path = urlparse(root).path.rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
                   .option("recursiveFileLookup", "true").load(root))
-    named = files.select(F.substring_index("path", root_path, -1).alias("archive"), "content")
-    return named.mapInPandas(_unpack, LINES_SCHEMA)
+    return archive_lines(files.select(F.substring_index("path", root_path, -1).alias("archive"), "content"))

@@ -1,14 +1,14 @@
 """Archive link discovery on fetched index pages.
 
 An index page lists quarterly archives as anchors such as
-``<a href="files/2023q4.zip">2023 Q4</a>``. Anchors are found with a regular
-expression over the page text (no HTML parser is needed for this markup);
-link text has nested markup removed and is trimmed; hrefs are resolved
+``<a href="files/2023q4.zip">2023 Q4</a>``. Pages are parsed as HTML
+on the executors; link text is the text within an anchor; hrefs are resolved
 against the page URL with the standard relative-reference rules.
 """
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -17,8 +17,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-# An anchor element with a double- or single-quoted href attribute, and its inner markup.
-ANCHOR = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)')[^>]*>(.*?)</a\s*>"""
+
+class _Anchors(HTMLParser):
+    """Collects [href, text] of every anchor element; a new anchor ends an open one."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.found: list[list[str]] = []
+        self.open = False
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "a":
+            href = dict(reversed(attrs)).get("href")
+            self.open = href is not None
+            if self.open:
+                self.found.append([href, ""])
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.open = False
+
+    def handle_data(self, data: str) -> None:
+        if self.open:
+            self.found[-1][1] += data
+
+
+@pandas_udf(T.ArrayType(T.StructType([T.StructField("href", T.StringType()), T.StructField("link_text", T.StringType())])))
+def page_anchors(pages: pd.Series) -> pd.Series:
+    """Anchors with an href of each page, character references decoded and text trimmed."""
+    def parse(html: str | None) -> list[dict[str, str]]:
+        parser = _Anchors()
+        parser.feed(html or "")
+        parser.close()
+        return [{"href": href, "link_text": text.strip()} for href, text in parser.found]
+    return pages.map(parse)
 
 
 @pandas_udf(T.StringType())
@@ -29,13 +61,7 @@ def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
 
 def anchors(pages: DataFrame) -> DataFrame:
     """One row per anchor with an href: page_id, page url, href and cleaned link text."""
-    dq = F.regexp_extract_all("html", F.lit(ANCHOR), 1)
-    sq = F.regexp_extract_all("html", F.lit(ANCHOR), 2)
-    inner = F.regexp_extract_all("html", F.lit(ANCHOR), 3)
-    rows = pages.select("page_id", "url", F.explode(F.arrays_zip(dq.alias("dq"), sq.alias("sq"), inner.alias("inner"))).alias("a"))
-    href = F.when(F.col("a.dq") != "", F.col("a.dq")).otherwise(F.col("a.sq"))
-    text = F.trim(F.regexp_replace(F.col("a.inner"), r"<[^>]*>", ""))
-    return rows.select("page_id", "url", href.alias("href"), text.alias("link_text"))
+    return pages.select("page_id", "url", F.inline(page_anchors("html")))
 
 
 def archive_links(pages: DataFrame, year: int, quarter: int | None = None) -> DataFrame:

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlake.functions.json_text import accept_repeated_keys
 from ledgerlake.sources.json_files import malformed_files, records
-from ledgerlake.tables import run_folder
+from ledgerlake.tables import path_exists, run_folder
 
 FILES_SCHEMA = "path string, body string"
 RECORD_SCHEMA = T.StructType([
@@ -35,13 +36,11 @@ def _writer(records_path: str, quarantine_path: str):
 
 
 def start_json_record_load(spark: SparkSession, files_path: str, folder: str,
-                           files_per_batch: int | None = None, available_now: bool = True,
-                           file_glob: str | None = None):
+                           files_per_batch: int | None = None, available_now: bool = True):
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(FILES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     writer = (reader.parquet(files_path).writeStream
                     .option("checkpointLocation", f"{folder}/_checkpoint")
                     .foreachBatch(_writer(f"{folder}/records", f"{folder}/quarantine")))
@@ -50,6 +49,9 @@ def start_json_record_load(spark: SparkSession, files_path: str, folder: str,
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded records; none while no batch has run."""
+    if not path_exists(spark, f"{folder}/records"):
+        return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/records").select(*RECORD_SCHEMA.fieldNames())
 
 
@@ -61,7 +63,7 @@ def streaming_json_record_load(spark: SparkSession, data_dir: str, output_dir: s
                                files_per_batch: int | None = None) -> DataFrame:
     """Load the JSON file table as a stream until all input is processed; return the records."""
     folder = output_dir or run_folder(spark, "json_stream")
-    query = start_json_record_load(spark, data_dir, folder, files_per_batch,
-                             file_glob="json_files.parquet")
+    # Braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
+    query = start_json_record_load(spark, f"{data_dir.rstrip('/')}/{{json_files}}.parquet", folder, files_per_batch)
     query.awaitTermination()
     return read_records(spark, folder)

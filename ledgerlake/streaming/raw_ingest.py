@@ -15,20 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.ingest import RAW_SCHEMA
 from ledgerlake.sources.raw_lines import raw_records
-from ledgerlake.tables import run_folder
+from ledgerlake.tables import path_exists, run_folder
 
 LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
 
 
 def start_raw_ingest(spark: SparkSession, lines_path: str, table_path: str, checkpoint: str,
-                     files_per_batch: int | None = None, available_now: bool = True,
-                     file_glob: str | None = None):
+                     files_per_batch: int | None = None, available_now: bool = True):
     """Start the stream from Parquet files of archive lines into the raw table at table_path."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = raw_records(reader.parquet(lines_path))
     writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
                     .partitionBy("kind", "year", "quarter").outputMode("append"))
@@ -37,6 +34,9 @@ def start_raw_ingest(spark: SparkSession, lines_path: str, table_path: str, chec
 
 
 def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The raw table; empty while no batch has written rows."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], RAW_SCHEMA)
     return spark.read.schema(RAW_SCHEMA).parquet(table_path).select(*RAW_SCHEMA.fieldNames())
 
 
@@ -44,8 +44,8 @@ def streaming_raw_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
                          files_per_batch: int | None = None) -> DataFrame:
     """Ingest the archive-line table as a stream until all input is processed; return the raw table."""
     folder = output_dir or run_folder(spark, "raw_stream")
-    query = start_raw_ingest(spark, data_dir, f"{folder}/raw",
-                             f"{folder}/_checkpoint", files_per_batch,
-                             file_glob="tsv_lines.parquet")
+    # Braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
+    query = start_raw_ingest(spark, f"{data_dir.rstrip('/')}/{{tsv_lines}}.parquet", f"{folder}/raw", f"{folder}/_checkpoint",
+                             files_per_batch)
     query.awaitTermination()
     return read_raw_table(spark, f"{folder}/raw")

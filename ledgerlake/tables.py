@@ -3,8 +3,8 @@
 Jobs read Parquet tables named ``<name>.parquet`` from a data folder given as
 an argument. Outputs go to a folder of their own under the shared location the
 session names: ``spark.checkpoint.dir`` when set (the cluster's shared folder),
-otherwise the SQL warehouse folder. Each job run writes below a fresh run
-folder, so concurrent runs and reruns never overwrite each other's results.
+otherwise the SQL warehouse folder. Unless it is given a folder of its own, each
+job run writes below a fresh one, so concurrent runs never overwrite each other.
 """
 
 from __future__ import annotations
@@ -21,17 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition an input that arrives in fewer splits than the cluster has cores.
-
-    Large tables already arrive in many file splits and pass through
-    unchanged; a small table stored as one file would otherwise run every
-    per-row step in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder this session writes job outputs and scratch tables to."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -43,10 +32,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """A new folder for one run of a job, below output_dir or the shared root."""
-    base = (output_dir or f"{shared_root(spark)}/ledgerlake").rstrip("/")
+    """output_dir itself when given, so that a rerun replaces what it wrote; else a new folder below the shared root."""
+    if output_dir:
+        return output_dir.rstrip("/")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{base}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{shared_root(spark)}/ledgerlake/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
