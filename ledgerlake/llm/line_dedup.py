@@ -27,6 +27,8 @@ MAX_BITS = 3
 MIN_EDIT_SIMILARITY = 0.9
 #: Longer lines are compared by their distinct words, as edit distance takes time with the square of the length.
 MAX_EDIT_CHARS = 5000
+#: Text handled at a time; every word of it takes 64 numbers.
+BLOCK_BYTES = 250_000
 BLOCK_BITS = (13, 13, 13, 13, 12)
 WORD_BYTES = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -35,7 +37,7 @@ NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line with words: doc_id, line (from 0), key (hash of its words in order), simhash (null for few words)."""
     for batch in batches:
-        for first, end, data, offsets in text_blocks(batch.column("text")):
+        for first, end, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
             breaks = np.flatnonzero(data == 10)
             text = np.append(np.arange(end - first), np.searchsorted(offsets, breaks, side="right") - 1)
             starts = np.append(offsets[:-1], breaks + 1)
