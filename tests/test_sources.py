@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import os
 import zipfile
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerlake.functions import casting, json_text
 from ledgerlake.plans import explore
-from ledgerlake.sources import archives, parquet_store, tsv_files
+from ledgerlake.sources import archives, index_pages, parquet_store, tsv_files
 from ledgerlake.sources.raw_lines import typed_load
 from tests.oracle import duckdb_rows
 
@@ -99,3 +102,33 @@ def test_empty_archive_gives_no_lines(spark, out_dir):
     with zipfile.ZipFile(path, "w"):
         pass
     assert archives.unpack_archives(spark, out_dir).count() == 0
+
+
+def test_empty_members_and_last_lines_survive():
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, text in (("tag.txt", ""), ("num.txt", "a\nb\n"), ("sub.txt", "a\r\nb"), ("pre.txt", "\n")):
+            archive.writestr(name, text)
+    got = list(archives._member_lines(buffer.getvalue()))
+    assert got == [("tag.txt", 0, ""), ("num.txt", 0, "a"), ("num.txt", 1, "b"), ("num.txt", 2, ""),
+                   ("sub.txt", 0, "a\r"), ("sub.txt", 1, "b"), ("pre.txt", 0, ""), ("pre.txt", 1, "")]
+
+
+def test_whole_numbers_are_told_by_their_digits(spark):
+    cases = {"1.00000000001": None, "0.00000000001": None, "1.0": 1, "1e3": 1000, "1.5e1": 15, "15e-1": None, "100e-2": 1,
+             "0e-5": 0, "-0": 0, " 12": 12, "0930": 930, "abc": None, "NaN": None, "": None, ".": None}
+    rows = spark.createDataFrame([(x,) for x in cases], "x string").select("x", casting.whole_number(F.col("x"), T.LongType()).alias("n"))
+    assert {r.x: r.n for r in rows.collect()} == cases
+
+
+def test_anchors_of_untidy_pages(spark):
+    html = ("<!-- <a href='old.zip'>2020 Q9</a> --><a href=x.zip>2020\n Q1 </a><a data-href='n.zip'>no</a>"
+            "<A HREF=\"b.zip?a=1&amp;b=2\">\n 2020&nbsp;<b>Q2</b></A>")
+    got = index_pages.anchors(spark.createDataFrame([(1, "u", html), (2, "u", None)], "page_id int, url string, html string")).collect()
+    assert [(r.href, r.link_text) for r in got] == [("x.zip", "2020\n Q1"), ("b.zip?a=1&b=2", "2020\xa0Q2")]
+
+
+def test_repeated_json_keys_parse(spark):
+    json_text.accept_repeated_keys(spark)
+    row = spark.sql("select '{\"a\": 1, \"a\": 2}' as body").select(json_text.parse_lenient(F.col("body")).isNotNull()).first()
+    assert row[0]

@@ -48,3 +48,11 @@ def test_json_stream_matches_batch_and_survives_restart(spark, odd, out_dir):
 
 def test_json_stream_job_matches_expected_sql(spark, sf001):
     assert_same(json_records.streaming_json_record_load(spark, sf001), sf001, "json_record_load", json_cols=(3,))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, out_dir):
+    for name in ("tsv_lines", "json_files"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{out_dir}/{name}.parquet")
+    assert raw_ingest.streaming_raw_ingest(spark, out_dir).count() == raw_ingest.streaming_raw_ingest(spark, sf0001).count() > 0
+    assert (json_records.streaming_json_record_load(spark, out_dir).count()
+            == json_records.streaming_json_record_load(spark, sf0001).count() > 0)
