@@ -100,7 +100,7 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
 
     def confirm(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        wanted = nodes.join(distinct.select("key", "at.doc_id", "at.line"), "key")
+        wanted = tables.store(nodes.join(distinct.select("key", "at.doc_id", "at.line"), "key"))
         line = F.get(F.split("text", "\n"), F.col("line"))
         plain = tables.store(wanted.join(texts, "doc_id").select("key", F.trim(F.regexp_replace(F.lower(line), NOT_WORDS, " ")).alias("text")))
         return (pairs.join(plain.toDF("a", "text_a"), "a").join(plain.toDF("b", "text_b"), "b")

@@ -124,7 +124,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_estimate, "a long, b long, likeness double").distinct()
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sides = [texts.toDF(x, f"text_{x}") for x in "ab"]
+        # Texts without a pair are dropped at the scan, before any shuffle.
+        sides = [texts.toDF(x, f"text_{x}").join(pairs.select(x), x, "left_semi") for x in "ab"]
         return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_confirm, "a long, b long").distinct()
 
     components = group_similar(members, compare, confirm, tables)
