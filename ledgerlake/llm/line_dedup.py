@@ -90,7 +90,7 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = tables.store(texts.mapInArrow(_describe, "doc_id long, line int, key long, simhash long"))
     distinct = tables.store(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.any_value("simhash").alias("simhash")))
     members = distinct.where("simhash is not null").select(F.explode(F.array(*_block_pairs(F.col("simhash")))).alias("bucket"),
-                                                            F.col("key").alias("node"))
+                                                            F.col("key").alias("node"), F.lit(1).alias("size"))
 
     def compare(pairs: DataFrame) -> DataFrame:
         sides = [distinct.select(F.col("key").alias(x), F.col("simhash").alias(f"simhash_{x}")) for x in "ab"]

@@ -1,10 +1,11 @@
 """Group similar items whose candidates share buckets, without comparing all pairs of a bucket.
 
-A bucket may hold a large part of all items. Each item is first compared with one
-other of its buckets; whatever proves similar becomes one component and needs no
-further comparison among itself. Members outside a bucket's largest component
-then become hubs, which are compared with all members of other components, until
-every pair of a bucket is either connected or compared. All steps are joins and aggregations over written tables.
+A bucket may hold a large part of all items. Each item is first compared with a
+few others of its buckets; whatever proves similar becomes one component and
+needs no further comparison among itself. Members outside a bucket's largest
+component then become hubs, which are compared with all members of other
+components, until every pair of a bucket is either connected or compared. All
+steps are joins and aggregations over written tables.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rounds in which each item meets one other only.
-SINGLE_ROUNDS = 2
-#: Hubs that a bucket gets in the round after those; each later round has eight times as many, so that rounds stay few.
-HUBS = 64
+#: Others that an item meets in each of the first rounds. They settle most groups, with pairs in proportion to the items.
+PARTNERS = (4, 16)
+#: Hubs that a bucket gets in the round after those; each later round has sixteen times as many, so that rounds stay few.
+HUBS = 256
 
 
 class Tables:
@@ -58,23 +59,16 @@ def connected_components(links: DataFrame, tables: Tables) -> DataFrame:
                         .union(edges.select("low", "low").distinct()))
 
 
-def _between_components(pairs: DataFrame, components: DataFrame | None) -> DataFrame:
-    if components is None:
-        return pairs
-    left, right = (components.toDF(x, f"component_{x}") for x in "ab")
-    joined = pairs.join(left, "a", "left").join(right, "b", "left")
-    return joined.where("coalesce(component_a, a) <> coalesce(component_b, b)").select(*pairs.columns)
-
-
 def group_similar(members: DataFrame, compare: Callable[[DataFrame], DataFrame], confirm: Callable[[DataFrame], DataFrame],
-                  tables: Tables) -> DataFrame:
+                  tables: Tables, min_size_ratio: float = 0.0) -> DataFrame:
     """Components (node, component) of the graph of similar items that share a bucket; items without a link are absent.
 
-    members has bucket and node, both numbers. compare takes distinct pairs (a,
-    b) and returns those worth confirming, with a likeness; it should be cheap.
-    confirm takes pairs and returns the similar ones. Each item is confirmed
-    against its likeliest partner first; that settles most others, and only pairs
-    still apart follow.
+    members has bucket, node and size, all numbers. Items of which one is smaller
+    than min_size_ratio times the other are never similar. compare takes distinct
+    pairs (a, b) and returns those worth confirming, with a likeness; it should be
+    cheap. confirm takes pairs and returns the similar ones. In the first rounds
+    an item is confirmed against its likeliest partner only; later ones confirm
+    every pair that compare leaves.
     """
     shared = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     members = tables.store(members.distinct().join(shared.select("bucket"), "bucket"))
@@ -83,33 +77,36 @@ def group_similar(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         known = members.withColumn("component", F.col("node"))
         if components is not None:
             known = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        sizes = known.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("node").alias("first"))
+        # Another member speaks for its component in every round.
+        sizes = known.groupBy("bucket", "component").agg(
+            F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(round_))).alias("first"))
         largest = sizes.groupBy("bucket").agg(F.max_by(F.struct("component", "first"), F.struct("n", "component")).alias("main"),
                                               F.count("*").alias("parts")).where("parts > 1")
         members = tables.store(known.join(largest.select("bucket", F.col("main.component").alias("main"), "main.first"), "bucket"))
         if members.isEmpty():
             return components if components is not None else members.select("node", "component")
         outside = members.where("component <> main")
-        members = members.select("bucket", "node", "component")
-        if round_ < SINGLE_ROUNDS:
-            pairs = outside.groupBy(F.col("node").alias("a")).agg(F.max_by("first", F.xxhash64("first", F.lit(round_))).alias("b"))
+        if round_ < len(PARTNERS):
+            # An item is in few buckets. Those who share several choose the same partners, which joins them sooner.
+            choice = F.sort_array(F.collect_set(F.struct(F.xxhash64("first", F.lit(round_)).alias("turn"), "first")))
+            met = outside.groupBy(F.col("node").alias("a")).agg(F.slice(choice, 1, PARTNERS[round_]).alias("met"))
+            asked = compare(met.select("a", F.explode("met.first").alias("b"))).groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
+            members = members.select("bucket", "node", "size")
         else:
             place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-            hubs = outside.select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"), place.alias("place"))
-            hubs = tables.store(hubs.where(F.col("place") <= HUBS * 8 ** (round_ - SINGLE_ROUNDS)).drop("place"))
-            met = members.join(hubs, "bucket").where("component <> hub_component")
-            pairs = met.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-            members = members.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-        members = members.select("bucket", "node")
+            hubs = outside.select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"),
+                                  F.col("size").alias("hub_size"), place.alias("place"))
+            hubs = tables.store(hubs.where(F.col("place") <= HUBS * 16 ** (round_ - len(PARTNERS))).drop("place"))
+            near = F.least("size", "hub_size") >= min_size_ratio * F.greatest("size", "hub_size")
+            met = members.join(hubs, "bucket").where(near & (F.col("component") != F.col("hub_component")))
+            asked = compare(met.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()).select("a", "b")
+            members = members.select("bucket", "node", "size").join(
+                hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
         round_ += 1
-        pending = tables.store(compare(pairs))
-        likeliest = tables.store(pending.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b")))
-        for first in (True, False):
-            asked = likeliest if first else tables.store(_between_components(
-                pending.join(likeliest, ["a", "b"], "left_anti"), components).select("a", "b"))
-            if asked.isEmpty():
-                break
-            found = tables.store(confirm(asked))
-            if not found.isEmpty():
-                links = found if links is None else links.union(found)
-                components = connected_components(links, tables)
+        asked = tables.store(asked)
+        if asked.isEmpty():
+            continue
+        found = tables.store(confirm(asked))
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links, tables)

@@ -24,8 +24,8 @@ MIN_SIMILARITY_PERCENT = 75
 REGISTERS = 200
 BAND_REGISTERS = 5
 MANTISSA_BITS = 10
-#: Estimates of this far below the threshold are confirmed too: five standard errors.
-ESTIMATE_MARGIN = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
+#: Estimates of this far below the threshold are confirmed too. Beyond four standard errors, a miss is as rare as a pair without a common band.
+ESTIMATE_MARGIN = 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
 
 #: For each empty bucket, the order in which it looks for a filled one to copy.
 _preference = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS, dtype=np.int16), (REGISTERS, 1)), axis=1)
@@ -107,7 +107,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     is linked with nothing. component_id is the smallest doc_id reachable over
     links. Documents with equal sets are joined first and compared as one. A pair
     of exactly 75 percent shares no band, and is missed, about twice in 100,000
-    cases. Rows that repeat a doc_id are one document for the links of others.
+    cases, and is estimated too low to be confirmed about as often. Rows that
+    repeat a doc_id are one document for the links of others.
     """
     spark = docs.sparkSession
     tables = Tables(run_folder(spark, "near_duplicates"))
@@ -117,7 +118,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch")))
     band_bytes = 2 * BAND_REGISTERS
     band = lambda i: F.xxhash64(i, F.col("sketch").substr(i * band_bytes + 1, F.lit(band_bytes)))
-    members = distinct.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)), band)).alias("bucket"), "node")
+    members = distinct.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)), band)).alias("bucket"), "node",
+                              F.col("n").alias("size"))
 
     def compare(pairs: DataFrame) -> DataFrame:
         sides = [distinct.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
@@ -128,7 +130,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         sides = [texts.toDF(x, f"text_{x}").join(pairs.select(x), x, "left_semi") for x in "ab"]
         return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_confirm, "a long, b long").distinct()
 
-    components = group_similar(members, compare, confirm, tables)
+    components = group_similar(members, compare, confirm, tables, MIN_SIMILARITY_PERCENT / 100)
     first = distinct.select("set_key", "node")
     grouped = described.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left").join(components, "node", "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
