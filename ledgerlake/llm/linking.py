@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Others that an item meets in each of the first rounds. They settle most groups, with pairs in proportion to the items.
 PARTNERS = (4, 16)
-#: Hubs that a bucket gets in the round after those; each later round has sixteen times as many, so that rounds stay few.
-HUBS = 256
+#: Hubs that a bucket gets in the round after those; each later round has eight times as many, so that rounds stay few.
+HUBS = 64
 
 
 class Tables:
@@ -96,7 +96,7 @@ def group_similar(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
             place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
             hubs = outside.select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"),
                                   F.col("size").alias("hub_size"), place.alias("place"))
-            hubs = tables.store(hubs.where(F.col("place") <= HUBS * 16 ** (round_ - len(PARTNERS))).drop("place"))
+            hubs = tables.store(hubs.where(F.col("place") <= HUBS * 8 ** (round_ - len(PARTNERS))).drop("place"))
             near = F.least("size", "hub_size") >= min_size_ratio * F.greatest("size", "hub_size")
             met = members.join(hubs, "bucket").where(near & (F.col("component") != F.col("hub_component")))
             asked = compare(met.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()).select("a", "b")
