@@ -130,8 +130,11 @@ def dense_rank_desc(df: DataFrame, partition_cols: list[str], order_col: str, ou
     A dense rank depends only on the distinct order values of a partition, so
     the ranks are computed over the distinct (partition, value) pairs, found by
     an aggregation with partial aggregates, and joined back. A partition
-    holding a large share of the rows is thus never sorted in one task.
+    holding a large share of the rows is thus never sorted in one task. If
+    ``order_col`` is a partition column, every rank is 1 and nothing is shuffled.
     """
+    if order_col in partition_cols:
+        return df.withColumn(out_col, F.lit(1))
     cols = list(dict.fromkeys(list(partition_cols) + [order_col]))
     values = df.select(*cols).distinct()
     w = Window.partitionBy(*partition_cols).orderBy(F.col(order_col).desc())
