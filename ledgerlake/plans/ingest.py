@@ -156,3 +156,8 @@ def load_archive(spark: SparkSession, data_dir: str, archive: str, output_dir: s
     one = lines(spark, data_dir).where(F.col("archive") == archive)
     rl.require_complete(rl.archive_members(one))
     return write_typed_tables(spark, one, run_folder(spark, "archive_load", output_dir))
+
+
+def quoted_tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line bound to its member's header as a JSON record, with quoted fields honoured."""
+    return rl.quoted_records(lines(spark, data_dir))

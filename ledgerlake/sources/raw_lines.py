@@ -288,3 +288,33 @@ def json_records(lines: DataFrame, header_table: DataFrame | None = None) -> Dat
         F.try_element_at(F.col("fields"), F.array_position(F.col("header"), k).cast("int"))))
     return joined.select("archive", "kind", "year", "quarter", "line_no",
                          F.to_json(F.map_from_arrays("keys", values)).alias("record"))
+
+
+def split_quoted_fields(c: Column) -> Column:
+    """Fields of a tab-separated line, where a whole field in double quotes may hold tabs and doubled quotes.
+
+    A field counts as quoted only if its closing quote stands directly before a
+    tab or the line's end; any other double quote is an ordinary character, so a
+    stray one never swallows the fields after it.
+    """
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"(?=\t|\z)'
+    fields = F.regexp_extract_all(F.concat(F.lit("\t"), c), F.lit(r"\t(" + quoted + r"|[^\t]*+)"), 1)
+    closed = lambda f: F.concat(F.lit("\t"), f).rlike(r"\A\t" + quoted)
+    return F.transform(fields, lambda f: F.when(closed(f), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
+def quoted_records(lines: DataFrame) -> DataFrame:
+    """Each data line as a JSON object from header name to field text, quoted fields honoured.
+
+    The first of repeated header names wins, missing and empty fields are null,
+    and fields beyond the header are dropped. A member without a header line
+    gives empty objects.
+    """
+    head = kind_lines(lines).where(F.col("line_no") == 0).select(
+        F.col("archive").alias("_h_archive"), F.col("member").alias("_h_member"), split_quoted_fields(F.col("text")).alias("header"))
+    rows = data_lines(lines).select("archive", "member", "line_no", split_quoted_fields(F.col("text")).alias("fields"))
+    joined = rows.join(head, (F.col("archive") == F.col("_h_archive")) & (F.col("member") == F.col("_h_member")), "left")
+    field = lambda name: empty_to_null(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+    names_ = F.array_distinct(F.coalesce("header", F.array().cast("array<string>")))
+    record = F.map_from_arrays(names_, F.transform(names_, field))
+    return joined.select("archive", "member", "line_no", F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
