@@ -56,6 +56,14 @@ def latest_delivery_store(spark: SparkSession, data_dir: str, output_dir: str |
     return reduce(DataFrame.union, reports)
 
 
+def load_quarter(spark: SparkSession, data_dir: str, folder: str, kind: str, year: int, quarter: int) -> DataFrame:
+    """Replace one quarter of the typed table folder/kind by the delivered rows, or by none; returns it as stored."""
+    rows = read_table(spark, data_dir, f"fs_{kind}")
+    path = f"{folder}/{kind}/year={year}/quarter={quarter}"
+    rows.where(period_filter("source_file", year, quarter)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def typed_quarter_load(spark: SparkSession, data_dir: str, year: int = 2023, quarter: int = 4,
                        output_dir: str | None = None) -> DataFrame:
     """Load one quarter into the four typed tables and describe every column as stored.
@@ -66,16 +74,13 @@ def typed_quarter_load(spark: SparkSession, data_dir: str, year: int = 2023, qua
     folder = run_folder(spark, "typed_quarter_load", output_dir)
     reports = []
     for kind in KINDS:
-        rows = read_table(spark, data_dir, f"fs_{kind}")
-        path = f"{folder}/{kind}/year={year}/quarter={quarter}"
-        rows.where(period_filter("source_file", year, quarter)).write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(rows.schema).parquet(path)
+        stored = load_quarter(spark, data_dir, folder, kind, year, quarter)
         cells = stored.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("value")) for i, c in enumerate(rows.columns, 1)])).alias("cell"))
+            F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("value")) for i, c in enumerate(stored.columns, 1)])).alias("cell"))
         values = cells.groupBy("cell.position", "cell.value").agg(F.count("*").alias("n"))
         counts = values.groupBy("position").agg(
             F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_filled"), F.count("value").alias("n_distinct"))
-        columns = spark.createDataFrame([(kind, i, f.name, f.dataType.simpleString()) for i, f in enumerate(rows.schema, 1)],
+        columns = spark.createDataFrame([(kind, i, f.name, f.dataType.simpleString()) for i, f in enumerate(stored.schema, 1)],
                                         "table_name string, position int, column_name string, column_type string")
         reports.append(columns.join(counts, "position", "left").select(
             *columns.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_filled", "n_distinct")]))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import quality as q
 from ledgerlake.operators import statements as st
+from ledgerlake.plans.concepts import load_quarter
 from ledgerlake.plans.statements import MART_TABLES
 from ledgerlake.schemas import MART_SCHEMA, NUM_SCHEMA
 from ledgerlake.tables import read_back, read_table, run_folder, write_partitioned
@@ -166,6 +169,26 @@ def statement_marts_build(spark: SparkSession, data_dir: str, output_dir: str |
     return read_back(spark, path, MART_SCHEMA)
 
 
+def single_quarter_build(spark: SparkSession, data_dir: str, year: int = 2023, quarter: int = 4,
+                         output_dir: str | None = None) -> DataFrame:
+    """Load one quarter into the typed tables, build its three marts and check it; returns the quarter's mart rows.
+
+    Every table's partition of that quarter is overwritten, also when the new
+    one has no rows; other quarters stay as they are. Failing rows of each check
+    are stored below the quarter's own quality folder.
+    """
+    folder = run_folder(spark, "single_quarter_build", output_dir)
+    period = f"year={year}/quarter={quarter}"
+    num, sub, pre, tag = (load_quarter(spark, data_dir, folder, kind, year, quarter) for kind in ("num", "sub", "pre", "tag"))
+    marts = []
+    for stmt, name in MART_TABLES.items():
+        st.statement_mart(num, sub, pre, stmts=(stmt,)).drop("year", "quarter").write.mode("overwrite").parquet(f"{folder}/{name}/{period}")
+        marts.append(spark.read.schema(MART_SCHEMA).option("basePath", f"{folder}/{name}").parquet(f"{folder}/{name}/{period}")
+                     .select(*MART_SCHEMA.fieldNames()))
+    run_quality_suite(spark, num, sub, pre, tag, st.statement_facts(num, pre, stmts=st.STATEMENTS), f"{folder}/quality/{period}")
+    return reduce(DataFrame.union, marts)
+
+
 def mart_table_paths(folder: str) -> dict[str, str]:
     """Where statement_marts_build leaves each statement's mart table."""
     return {name: f"{folder}/marts/statement_type={stmt}" for stmt, name in MART_TABLES.items()}
