@@ -1,79 +1,114 @@
 """Keep one occurrence of every line of a corpus, near copies included.
 
 Lines are compared by their words alone: case, punctuation and spacing do not
-count. Equal lines are found by a hash. For lines of five words or more, a
-64-bit SimHash of the words is cut into five blocks; two lines that differ in at
-most three bits agree in at least two blocks, which brings them together. Those
-pairs are verified by their edit similarity, and every connected group of
-similar lines keeps its first occurrence.
+count. Equal lines are found by a hash. Two lines are near copies when at most a
+tenth of the characters of the longer one has to be edited to get the other, and
+every connected group of them keeps its first occurrence.
+
+Candidates share an unedited piece. A short line with k edits allowed is cut into
+k + 1 pieces, one of which every near copy has at nearly the same place, so none
+is missed. A longer line has too many pieces for that; it is found by those of its
+stretches of eleven characters that have the smallest hashes. Edit distance decides
+on all candidates of fitting lengths.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.linking import Tables, group_similar
-from ledgerlake.llm.words import byte_class, find_words, mix, text_blocks
+from ledgerlake.llm.words import mix, range_hashes, text_blocks
 from ledgerlake.tables import run_folder
 
-MIN_WORDS = 5
-MAX_BITS = 3
-MIN_EDIT_SIMILARITY = 0.9
+#: A near copy has at most one edit for so many characters of the longer line.
+CHARS_PER_EDIT = 10
 #: Longer lines are compared by their distinct words, as edit distance takes time with the square of the length.
 MAX_EDIT_CHARS = 5000
-#: Text handled at a time; every word of it takes 64 numbers.
-BLOCK_BYTES = 250_000
-BLOCK_BITS = (13, 13, 13, 13, 12)
-WORD_BYTES = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+#: Lines from this length on are found by stretches, shorter ones by pieces.
+LONG_CHARS = 60
+STRETCH_CHARS = 11
+#: Stretches that stand for a line, about. Their hashes are the smallest, so near copies choose the same ones.
+STRETCHES = 28
+#: Long lines meet only within a class of lengths; each class reaches so many times as far as the one before.
+CLASS_RATIO = 1.5
+#: Text handled at a time.
+BLOCK_BYTES = 1_000_000
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def _pieces(length: int) -> list[tuple[int, int, int, int]]:
+    """Pieces by which a line of this length meets near copies: length of the longer line, number of the piece, start, end.
+
+    The longer line has each piece in its own place. In the shorter one the edits
+    to the left of an intact piece, or those to its right, bound how far it moved.
+    """
+    found = []
+    longest = length
+    while longest < LONG_CHARS and longest - length <= longest // CHARS_PER_EDIT:
+        edits, shorter_by = longest // CHARS_PER_EDIT, longest - length
+        cuts = [longest * k // (edits + 1) for k in range(edits + 2)]
+        for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            moves = range(max(-k, -shorter_by - (edits - k)), min(k, -shorter_by + edits - k) + 1)
+            found += [(longest, k, start + move, end + move) for move in moves if start + move >= 0 and end + move <= length]
+        longest += 1
+    return found
+
+
+def _length_class(lengths: np.ndarray) -> np.ndarray:
+    return np.floor(np.log(np.maximum(lengths, 1) / LONG_CHARS) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with words: doc_id, line (from 0), key (hash of its words in order), simhash (null for few words)."""
+    """For every line its length and the buckets in which it meets near copies."""
     for batch in batches:
-        for first, end, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
-            breaks = np.flatnonzero(data == 10)
-            text = np.append(np.arange(end - first), np.searchsorted(offsets, breaks, side="right") - 1)
-            starts = np.append(offsets[:-1], breaks + 1)
-            order = np.lexsort((starts, text))
-            text, starts = text[order], starts[order]
-            words = find_words(data, np.append(starts, len(data)), WORD_BYTES)
-            counts = np.diff(words.first_of_text)
-            full = np.flatnonzero(counts)
-            begins = words.first_of_text[:-1][full]
-            if not len(full):
-                continue
-            place = np.arange(len(words.hashes)) - np.repeat(begins, counts[full])
-            keys = np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
-            bits = np.add.reduceat(np.unpackbits(words.hashes.view(np.uint8)).reshape(-1, 64), begins, axis=0, dtype=np.int32)
-            simhash = np.packbits(2 * bits > counts[full, None], axis=1).view(np.int64)[:, 0]
-            line = np.arange(len(text)) - np.searchsorted(text, text)
+        for first, end, _, _ in text_blocks(batch.column("text"), BLOCK_BYTES):
+            texts = batch.column("text").slice(first, end - first).to_pylist()
+            chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+            lengths = np.array([len(x) for x in texts])
+            starts = np.cumsum(lengths) - lengths
+            hashes = range_hashes(mix(chars + np.uint64(1)))
+            rows, buckets = [], []
+            for length in np.unique(lengths[lengths < LONG_CHARS]).tolist():
+                of_length = np.flatnonzero(lengths == length)
+                for longest, k, a, b in _pieces(length):
+                    rows.append(of_length)
+                    buckets.append(mix(hashes(starts[of_length] + a, starts[of_length] + b) + np.uint64(longest * LONG_CHARS + k)))
+            # The longer line of a pair decides on the class; this one may be the shorter.
+            most = lengths * CHARS_PER_EDIT // (CHARS_PER_EDIT - 1)
+            long = np.flatnonzero(most >= LONG_CHARS)
+            if len(long):
+                counts = lengths[long] - STRETCH_CHARS + 1
+                begins = np.cumsum(counts) - counts
+                at = np.arange(counts.sum()) + np.repeat(starts[long] - begins, counts)
+                stretches = hashes(at, at + STRETCH_CHARS)
+                chosen = np.flatnonzero(stretches < np.repeat((np.minimum(1, STRETCHES / counts) * (2.0**64 - 2048)).astype(np.uint64), counts))
+                of_line = long[np.searchsorted(begins, chosen, side="right") - 1]
+                own, next_ = _length_class(lengths[of_line]), _length_class(most[of_line])
+                for of_class, meets in ((own, own >= 0), (next_, next_ != own)):
+                    rows.append(of_line[meets])
+                    buckets.append(mix(stretches[chosen[meets]] + of_class[meets].astype(np.uint64)))
+            rows, buckets = (np.concatenate([np.zeros(0, kind), *x]) for x, kind in ((rows, np.int64), (buckets, np.uint64)))
+            order = np.argsort(rows, kind="stable")
+            ends = np.searchsorted(rows[order], np.arange(len(texts) + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(first + text[full])), pa.array(line[full], pa.int32()), pa.array(keys.view(np.int64)),
-                 pa.array(simhash, mask=counts[full] < MIN_WORDS)], names=["doc_id", "line", "key", "simhash"])
-
+                [batch.column("key").slice(first, end - first), pa.array(lengths, pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(buckets[order].view(np.int64)))], names=["node", "size", "buckets"])
 
-def _block_pairs(simhash: Column) -> list[Column]:
-    """A bucket for each two blocks of the hash."""
-    shifts = np.cumsum((0, *BLOCK_BITS[:-1])).tolist()
-    masks = [((1 << width) - 1) << shift for width, shift in zip(BLOCK_BITS, shifts)]
-    signed = lambda mask: mask - (1 << 64) if mask >= 1 << 63 else mask
-    return [F.xxhash64(F.lit(k), simhash.bitwiseAND(F.lit(signed(a | b)))) for k, (a, b) in enumerate(combinations(masks, 2))]
 
-
-def edit_similar(left: Column, right: Column) -> Column:
-    """Whether two normalised lines are near copies."""
-    longest = F.greatest(F.length(left), F.length(right))
+def edit_similar(left: str, right: str) -> Column:
+    """Whether the normalised lines in two columns are near copies."""
+    edits = f"greatest(length({left}), length({right})) div {CHARS_PER_EDIT}"
+    within = lambda most: f"levenshtein({left}, {right}, cast({most} as int)) >= 0"
+    # The time grows with the edits looked for, and most near copies have few.
     words = [F.array_distinct(F.split(side, " ")) for side in (left, right)]
     both = F.size(F.array_intersect(*words))
-    return F.when(longest <= MAX_EDIT_CHARS, F.levenshtein(left, right) <= (1 - MIN_EDIT_SIMILARITY) * longest).otherwise(
-        both >= MIN_EDIT_SIMILARITY * (F.size(words[0]) + F.size(words[1]) - both))
+    return F.when(F.greatest(F.length(left), F.length(right)) <= MAX_EDIT_CHARS, F.expr(f"{within(f'({edits}) div 8')} or {within(edits)}")).otherwise(
+        both >= (1 - 1 / CHARS_PER_EDIT) * (F.size(words[0]) + F.size(words[1]) - both))
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -82,35 +117,37 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     docs has doc_id and text; documents without such lines are absent. Earlier
     means in a document with a smaller doc_id, or higher up in the same one.
     Lines without words are never repeated ones, and rows with a null doc_id or
-    text take no part. Lines are equal if 64-bit hashes of their words are.
+    text take no part. Lines are equal if 64-bit hashes of their words are. Near
+    copies of under 60 characters are all found. Of longer ones with a full tenth
+    of their characters changed at random places up to one pair in 100 is missed,
+    less the longer they are, and hardly any with fewer changes.
     """
     spark = docs.sparkSession
     tables = Tables(run_folder(spark, "line_dedup"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    lines = tables.store(texts.mapInArrow(_describe, "doc_id long, line int, key long, simhash long"))
-    distinct = tables.store(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.any_value("simhash").alias("simhash")))
-    members = distinct.where("simhash is not null").select(F.explode(F.array(*_block_pairs(F.col("simhash")))).alias("bucket"),
-                                                            F.col("key").alias("node"), F.lit(1).alias("size"))
+    plain = F.trim(F.regexp_replace(F.lower("text"), NOT_WORDS, " "))
+    lines = tables.store(texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+                         .select("doc_id", "line", plain.alias("text")).where("text <> ''").withColumn("key", F.xxhash64("text")))
+    distinct = tables.store(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.any_value("text").alias("text")))
+    described = distinct.select("key", "text").mapInArrow(_describe, "node long, size int, buckets array<long>")
+    members = described.select(F.explode("buckets").alias("bucket"), "node", "size")
+    # Most buckets have one line. They go in the only shuffle that all of them take part in.
+    of_bucket = Window.partitionBy("bucket").orderBy("node")
+    members = tables.store(members.withColumns({"before": F.lag("node").over(of_bucket), "after": F.lead("node").over(of_bucket)})
+                           .where("before <> node or after <> node").drop("before", "after"))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        sides = [distinct.select(F.col("key").alias(x), F.col("simhash").alias(f"simhash_{x}")) for x in "ab"]
-        differing = F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b")))
-        return (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", (-differing).cast("double").alias("likeness"))
-                .where(F.col("likeness") >= -MAX_BITS))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        wanted = tables.store(nodes.join(distinct.select("key", "at.doc_id", "at.line"), "key"))
-        line = F.get(F.split("text", "\n"), F.col("line"))
-        plain = tables.store(wanted.join(texts, "doc_id").select("key", F.trim(F.regexp_replace(F.lower(line), NOT_WORDS, " ")).alias("text")))
-        return (pairs.join(plain.toDF("a", "text_a"), "a").join(plain.toDF("b", "text_b"), "b")
-                .where(edit_similar(F.col("text_a"), F.col("text_b"))).select("a", "b").distinct())
-
-    components = group_similar(members, compare, confirm, tables).withColumnRenamed("node", "key")
+        sides = [distinct.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
+        similar = pairs.join(sides[0], "a").join(sides[1], "b").where(edit_similar("text_a", "text_b"))
+        return similar.select("a", "b", F.lit(1.0).alias("likeness"))
+
+    # compare has decided already, so nothing is left to confirm.
+    components = group_similar(members, compare, lambda similar: similar.select("a", "b"), tables,
+                               1 - 1 / CHARS_PER_EDIT - 1e-9).withColumnRenamed("node", "key")
     grouped = distinct.join(components, "key", "left").select("key", "at", F.coalesce("component", "key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("at").alias("kept"))
     first = grouped.join(kept, "component").select("key", "kept")
-    repeated = lines.join(first, "key").where(F.struct("doc_id", "line") != F.col("kept"))
+    repeated = lines.select("doc_id", "line", "key").join(first, "key").where(F.struct("doc_id", "line") != F.col("kept"))
     return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 

@@ -7,7 +7,7 @@ word a 64-bit hash that depends on its bytes only (A-Z count as a-z).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,3 +114,12 @@ def shingles(word_hashes: np.ndarray) -> np.ndarray:
     for k in range(width):
         total += word_hashes[k:n - width + 1 + k] * _WORD_WEIGHTS[k]
     return mix(total)
+
+
+def range_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that hashes these ranges of values; equal ranges have equal hashes wherever they are."""
+    n = len(values)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, n), out=sums[1:])
+    back = _power_table(_BASE_INVERSE, n + 1)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts])

@@ -1,3 +1,7 @@
+from random import Random
+
+from pyspark.sql import functions as F
+
 from ledgerlake.llm.line_dedup import find_repeated_lines, without_repeated_lines
 
 LINE = " ".join(f"word{i} stays here" for i in range(40))
@@ -25,3 +29,27 @@ def test_texts_keep_their_other_lines(spark):
     want = {d: (t, x) for d, t, x in ROWS if d != 3} | {2: ("only here\n\n--", "b"), 4: ("new", None)}
     assert got == want
     assert without_repeated_lines(docs(spark).limit(0)).count() == 0
+
+
+def edited(rng, line, edits):
+    """line with letters replaced, inserted or removed at random places."""
+    for _ in range(edits):
+        at = rng.randrange(len(line))
+        line = line[:at] + rng.choice(["", "q", "zx"[rng.randrange(2)] + line[at]]) + line[at + 1:]
+    return line
+
+
+def test_near_copies_of_any_length_match_all_pairs(spark):
+    rng = Random(4)
+    word = lambda: "".join(rng.choice("abcdefghilmnoprstu") for _ in range(rng.randint(2, 9)))
+    lines = []
+    for n_words in (1, 2, 3, 4, 5, 7, 9, 12, 16, 20, 31, 50):
+        for _ in range(12):
+            line = " ".join(word() for _ in range(n_words))
+            lines += [line, edited(rng, line, rng.randint(1, max(1, len(line) // 11)))]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").cache()
+    longest = F.greatest(F.length("a.text"), F.length("b.text"))
+    pairs = docs.alias("a").join(docs.alias("b"), F.expr("a.doc_id < b.doc_id")).where(10 * F.levenshtein("a.text", "b.text") <= longest)
+    want = {r[0] for r in pairs.select("b.doc_id").collect()}
+    assert len(want) > 100
+    assert {r.doc_id for r in find_repeated_lines(docs).collect()} == want
