@@ -4,7 +4,9 @@ A document is the set of its five-word shingles. Its sketch keeps, for each of
 200 buckets of the hash space, the smallest hash as its count of leading zeros
 and ten bits of mantissa. Bands of the sketch bring documents together, the
 agreement of whole sketches (less the expected share of accidental agreement)
-estimates their similarity, and the shingle sets decide.
+estimates their similarity, and the shingle sets decide. Pairs are spared that
+comparison when a bitmap of each set proves them unlike, or, for large sets only,
+when the estimate is far too low.
 """
 
 from __future__ import annotations
@@ -17,15 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.linking import Tables, group_similar
-from ledgerlake.llm.words import find_words, mix, shingles, text_blocks
+from ledgerlake.llm.words import differing_bits, find_words, mix, odd_counts, shingles, text_blocks
 from ledgerlake.tables import run_folder
 
 MIN_SIMILARITY_PERCENT = 75
 REGISTERS = 200
 BAND_REGISTERS = 5
 MANTISSA_BITS = 10
-#: Estimates of this far below the threshold are confirmed too. Beyond four standard errors, a miss is as rare as a pair without a common band.
-ESTIMATE_MARGIN = 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
+#: Estimates of large sets that are this far below the threshold (five standard errors) are not confirmed.
+ESTIMATE_MARGIN = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
+#: From this many shingles on, sets are large. Estimates of small ones scatter more, and bitmaps tell these apart.
+LARGE_SET = 2000
+BITMAP_BITS = 2048
 
 #: For each empty bucket, the order in which it looks for a filled one to copy.
 _preference = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS, dtype=np.int16), (REGISTERS, 1)), axis=1)
@@ -57,7 +62,7 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, sizes, sketches = [], [], []
+        keys, sizes, sketches, bitmaps = [], [], [], []
         for first, end, data, offsets in text_blocks(batch.column("text")):
             words = find_words(data, offsets)
             for row in range(end - first):
@@ -65,20 +70,26 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 distinct = np.unique(shingles(hashes))
                 sizes.append(len(distinct))
                 if not len(distinct):
-                    keys.append(None), sketches.append(None)
+                    keys.append(None), sketches.append(None), bitmaps.append(None)
                     continue
                 # Equal sets have equal keys; they need not have equal texts.
                 keys.append(np.array([distinct.sum(), mix(distinct ^ np.uint64(77)).sum()]).tobytes())
                 sketches.append(sketch(distinct).tobytes())
+                bitmaps += odd_counts(distinct, np.zeros(len(distinct), np.int64), 1, BITMAP_BITS)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                                          pa.array(sketches, pa.binary())], names=["doc_id", "n_shingles", "set_key", "sketch"])
+                                          pa.array(sketches, pa.binary()), pa.array(bitmaps, pa.binary())],
+                                         names=["doc_id", "n_shingles", "set_key", "sketch", "bitmap"])
 
 
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b")]
-        likeness = estimated_similarity(*sets, *(batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b")))
-        close = pa.array(likeness >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN)
+        n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+        likeness = estimated_similarity(*sets, n_a.astype(float), n_b.astype(float))
+        # Similar sets have at most this share of their shingles for themselves, and no more differing bits than such shingles.
+        differing = differing_bits(batch.column("bitmap_a"), batch.column("bitmap_b"), BITMAP_BITS)
+        possible = (100 + MIN_SIMILARITY_PERCENT) * differing <= (100 - MIN_SIMILARITY_PERCENT) * (n_a + n_b)
+        close = pa.array(possible & ((np.minimum(n_a, n_b) < LARGE_SET) | (likeness >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN)))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likeness, pa.float64())],
                                          names=["a", "b", "likeness"]).filter(close)
 
@@ -107,22 +118,23 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     is linked with nothing. component_id is the smallest doc_id reachable over
     links. Documents with equal sets are joined first and compared as one. A pair
     of exactly 75 percent shares no band, and is missed, about twice in 100,000
-    cases, and is estimated too low to be confirmed about as often. Rows that
-    repeat a doc_id are one document for the links of others.
+    cases. Rows that repeat a doc_id are one document for the links of others.
     """
     spark = docs.sparkSession
     tables = Tables(run_folder(spark, "near_duplicates"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = tables.store(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_key binary, sketch binary"))
+    described = tables.store(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_key binary, sketch binary, bitmap binary"))
     distinct = tables.store(described.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch")))
+        F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch"),
+        F.any_value("bitmap").alias("bitmap")))
     band_bytes = 2 * BAND_REGISTERS
     band = lambda i: F.xxhash64(i, F.col("sketch").substr(i * band_bytes + 1, F.lit(band_bytes)))
     members = distinct.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)), band)).alias("bucket"), "node",
                               F.col("n").alias("size"))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        sides = [distinct.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
+        sides = [distinct.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"),
+                                 F.col("bitmap").alias(f"bitmap_{x}")) for x in "ab"]
         return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_estimate, "a long, b long, likeness double").distinct()
 
     def confirm(pairs: DataFrame) -> DataFrame:

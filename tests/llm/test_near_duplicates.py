@@ -41,3 +41,9 @@ def test_groups_match_all_pairs(spark):
 
 def test_no_documents(spark):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_texts_at_the_threshold_are_linked(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(3000) for n in (7, 8)]  # three shingles, and one more
+    got = group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id - r.doc_id % 2] == []
