@@ -27,8 +27,6 @@ from ledgerlake.tables import run_folder
 
 #: A near copy has at most one edit for so many characters of the longer line.
 CHARS_PER_EDIT = 10
-#: Longer lines are compared by their distinct words, as edit distance takes time with the square of the length.
-MAX_EDIT_CHARS = 5000
 #: Lines from this length on are found by stretches, shorter ones by pieces.
 LONG_CHARS = 60
 STRETCH_CHARS = 11
@@ -105,10 +103,7 @@ def edit_similar(left: str, right: str) -> Column:
     edits = f"greatest(length({left}), length({right})) div {CHARS_PER_EDIT}"
     within = lambda most: f"levenshtein({left}, {right}, cast({most} as int)) >= 0"
     # The time grows with the edits looked for, and most near copies have few.
-    words = [F.array_distinct(F.split(side, " ")) for side in (left, right)]
-    both = F.size(F.array_intersect(*words))
-    return F.when(F.greatest(F.length(left), F.length(right)) <= MAX_EDIT_CHARS, F.expr(f"{within(f'({edits}) div 8')} or {within(edits)}")).otherwise(
-        both >= (1 - 1 / CHARS_PER_EDIT) * (F.size(words[0]) + F.size(words[1]) - both))
+    return F.expr(f"{within(f'({edits}) div 8')} or {within(edits)}")
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:

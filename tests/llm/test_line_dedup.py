@@ -53,3 +53,11 @@ def test_near_copies_of_any_length_match_all_pairs(spark):
     want = {r[0] for r in pairs.select("b.doc_id").collect()}
     assert len(want) > 100
     assert {r.doc_id for r in find_repeated_lines(docs).collect()} == want
+
+
+def test_long_lines_with_words_in_another_order_stay(spark):
+    words = [f"item{i * i}" for i in range(900)]
+    line = " ".join(words)
+    docs = [(1, line), (2, " ".join(words[450:] + words[:450])), (3, line.replace("item4 ", "item5 "))]
+    assert len(line) > 5000
+    assert [r.doc_id for r in find_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()] == [3]
