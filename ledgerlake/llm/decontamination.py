@@ -115,6 +115,11 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_words", "n_hit", "item_ids", "spans"])
 
 
+def with_full_window(benchmark: DataFrame) -> DataFrame:
+    """The items of benchmark whose text has the words of at least one full window."""
+    return benchmark.where(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")) >= WINDOW_WORDS)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, automaton_chars: int = AUTOMATON_CHARS) -> DataFrame:
     """Words of every document that belong to a benchmark window: one row per row of docs (doc_id, text).
 
