@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    decontamination, language_id, line_dedup, near_duplicates, passage_dedup, quality_rules, samples,
-    secret_scan, sharding, token_lexicon,
+    decontamination, language_id, line_dedup, near_duplicates, passage_dedup, periodic_runs, quality_rules,
+    samples, secret_scan, sharding, token_lexicon,
 )
 from ledgerlake.tables import read_table
 
@@ -91,3 +91,14 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = passage_dedup.cut_repeated_passages(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """Repetitions in every row of docs (doc_id, text): number, the longest one, and digests of all and of the text without them."""
+    by_length = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    run_lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.collapse_runs(docs).withColumn("longest", by_length)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.short")).alias("period"), F.expr("1000 * longest.length div -longest.short").alias("exponent_milli"),
+        F.sha2(F.array_join(run_lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
