@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    decontamination, language_id, line_dedup, near_duplicates, passage_dedup, periodic_runs, quality_rules,
-    samples, secret_scan, sharding, token_lexicon,
+    decontamination, hard_negatives, language_id, line_dedup, near_duplicates, passage_dedup, periodic_runs, quality_rules,
+    samples, secret_scan, sharding, token_lexicon, vector_duplicates,
 )
 from ledgerlake.tables import read_table
 
@@ -102,3 +102,14 @@ def collapsed_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), F.col("longest.length").alias("length"),
         (-F.col("longest.short")).alias("period"), F.expr("1000 * longest.length div -longest.short").alias("exponent_milli"),
         F.sha2(F.array_join(run_lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label; the smallest vec_id of each group is kept."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    return vector_duplicates.link_near_vectors(vectors).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def hundredth_anchor_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the rows of vectors (vec_id, label, vector) whose vec_id is divisible by 100."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
