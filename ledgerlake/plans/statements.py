@@ -146,17 +146,16 @@ def mart_period_overwrite(spark: SparkSession, data_dir: str, year: int = 2023,
                           output_dir: str | None = None) -> DataFrame:
     """Materialise the balance-sheet mart one partition per period, then rebuild one period.
 
-    Starting from an empty table, the mart is written with every period in its
+    The mart is written with every period in its
     own (year, quarter) partition; rows without a readable period form one
     partition of their own. The period (year, quarter) is then built again
-    from inputs filtered to that period at the scan, and dynamic partition
-    overwrite replaces only its partition: the final table equals the mart
-    with no row duplicated and other periods untouched.
+    from inputs filtered to that period at the scan and replaces only its
+    partition: the final table equals the mart with no row duplicated and other
+    periods untouched.
     """
     num, sub, pre = _inputs(spark, data_dir, "fs_num", "fs_sub", "fs_pre")
     path = f"{run_folder(spark, 'balance_sheet_mart_by_period', output_dir)}/balance_sheet_mart"
-    spark.createDataFrame([], MART_SCHEMA).write.mode("overwrite").partitionBy("year", "quarter").parquet(path)
     write_partitioned(st.statement_mart(num, sub, pre, stmts=("BS",)), path, ["year", "quarter"])
     rebuilt = st.statement_mart(num, sub, pre, stmts=("BS",), period=(year, quarter))
-    write_partitioned(rebuilt, path, ["year", "quarter"])
+    write_partitioned(rebuilt, path, ["year", "quarter"], spark.createDataFrame([(year, quarter)], "year int, quarter int"))
     return read_back(spark, path, MART_SCHEMA)

@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -44,27 +48,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
-                      **options: str) -> None:
-    """Write with dynamic partition overwrite: only the partitions present in df are replaced.
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], replaced: DataFrame | None = None) -> None:
+    """Write df as the Parquet table at path, partitioned; nothing else stays in the table.
+
+    With replaced, only the partitions it lists are rewritten, and others stay as
+    they are. It holds some or all of the partition columns, and every partition
+    of df has to be among those it lists. A listed partition that gets no rows
+    ends up empty, so no row survives that the new input does not yield. Writing
+    the same rows again changes nothing, so a rerun after a failure is safe.
 
-    Rewriting a partition is idempotent, so a rerun after a failure or a reload
-    of one period never duplicates rows and leaves other periods untouched.
     Rows are first rebalanced by the partition columns, so each partition is
     written by few tasks (few files) and adaptive execution splits a partition
     holding a large share of the rows into pieces of the advisory size.
     """
-    if partition_cols:
-        df = df.hint("rebalance", *partition_cols)
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    for k, v in options.items():
-        w = w.option(k, v)
-    if partition_cols:
-        w = w.partitionBy(*partition_cols)
-    w.format(fmt).save(path)
-
-
-def read_back(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    spark = df.sparkSession
+    df = df.hint("rebalance", *partition_cols)
+    if replaced is None or not path_exists(spark, path):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
+        return
+    written = Observation()
+    partition = F.struct(*partition_cols)
+    df = df.observe(written, F.collect_set(partition).alias("partitions"))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    filled = {tuple(x) for x in written.get["partitions"]}
+    same = reduce(and_, (F.col(f"stored.{c}").eqNullSafe(F.col(f"replaced.{c}")) for c in replaced.columns))
+    stored = spark.read.schema(df.schema).parquet(path).select(*partition_cols).distinct()
+    rest = T.StructType([f for f in df.schema if f.name not in partition_cols])
+    for left in stored.alias("stored").join(replaced.alias("replaced"), same, "left_semi").collect():
+        if tuple(left) not in filled:
+            names = (f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in left.asDict().items())
+            spark.createDataFrame([], rest).write.mode("overwrite").parquet("/".join([path, *names]))
+
+
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written table with its declared schema (partition columns keep their types)."""
-    df = spark.read.schema(schema).format(fmt).load(path)
-    return df.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
