@@ -32,7 +32,9 @@ def whole_number(c: Column, target: T.DataType) -> Column:
     digits = F.regexp_replace(F.concat(whole, fraction), "0+$", "")
     # The last digit other than zero must not stand behind the decimal point.
     behind = F.length(digits) - F.length(whole) - exponent
-    return F.when((digits == "") | (behind <= 0), text.try_cast(_DECIMAL).try_cast(target))
+    with_point = F.when((digits == "") | (behind <= 0), text.try_cast(_DECIMAL).try_cast(target))
+    # Nearly all fields are plain digits; only what is left needs the patterns.
+    return F.coalesce(text.try_cast(target), F.when(F.translate(text, ".eE", "") != text, with_point))
 
 
 def decimal_amount(c: Column) -> Column:

@@ -47,13 +47,13 @@ def _scratch(spark: SparkSession, job: str) -> str:
     return run_folder(spark, job)
 
 
-def write_raw_tables(spark: SparkSession, archive_lines: DataFrame, path: str) -> DataFrame:
+def write_raw_tables(spark: SparkSession, archive_lines: DataFrame, path: str, periods: DataFrame | None = None) -> DataFrame:
     """Write one all-string raw table per kind and period (partitions kind/year/quarter).
 
-    Dynamic partition overwrite makes a reload of a period replace it, and a
-    rerun after a failure rewrite the same partitions without duplicates.
+    The lines make up the whole tables, or with periods (year, quarter) only
+    these; others stay. A rerun after a failure rewrites the same partitions.
     """
-    write_partitioned(rl.raw_records(archive_lines), path, ["kind", "year", "quarter"])
+    write_partitioned(rl.raw_records(archive_lines), path, ["kind", "year", "quarter"], periods)
     return read_back(spark, path, RAW_SCHEMA)
 
 
@@ -96,7 +96,7 @@ def header_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-empty numeric fields that typing turned into null, across all four kinds."""
     archive_lines, h = lines_and_headers(spark, data_dir, _scratch(spark, "cast_failures"))
-    return rl.cast_failures(archive_lines, header_table=h)
+    return rl.cast_failures(archive_lines, h)
 
 
 def ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,30 +118,38 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def write_typed_tables(spark: SparkSession, archive_lines: DataFrame, folder: str,
-                       header_table: DataFrame | None = None) -> dict[str, str]:
+def write_typed_tables(spark: SparkSession, archive_lines: DataFrame, folder: str, header_table: DataFrame | None = None,
+                       periods: DataFrame | None = None) -> dict[str, str]:
     """Write typed num, sub, pre and tag tables (partitioned by period) from complete archives.
 
     All four kinds are bound and typed in one pass and written once,
     partitioned by kind, year and quarter; the folder ``kind=<k>`` is the
-    typed table of kind k (read it with ``typed_table_schema(k)``). An archive
-    lacking one of the four data files is treated as failed and contributes
-    no rows. Reloading a period replaces its partitions.
+    typed table of kind k (read it with ``typed_table_schema(k)``). Rows also
+    keep their archive and line, and what typing lost. An archive lacking one of
+    the four data files is treated as failed and contributes no rows. The
+    lines make up the whole tables, or with periods (year, quarter) only these.
     """
     complete = rl.complete_archive_lines(archive_lines)
     if header_table is None:
         header_table = rl.materialize_headers(complete, f"{folder}/_headers")
     typed = rl.typed_all(rl.bound_all(complete, header_table))
-    write_partitioned(typed, f"{folder}/typed", ["kind", "year", "quarter"])
+    write_partitioned(typed, f"{folder}/typed", ["kind", "year", "quarter"], periods)
     return {k: f"{folder}/typed/kind={k}" for k in KINDS}
 
 
 def archive_to_typed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Convert archives into typed tables per kind and period; return the per-member load report."""
+    """Convert archives into typed tables per kind and period; return the per-member load report.
+
+    The report counts what the tables store; only lines of incomplete archives,
+    which are in no table, are typed for it.
+    """
     folder = run_folder(spark, "typed_tables", output_dir)
     archive_lines, h = lines_and_headers(spark, data_dir, folder)
     write_typed_tables(spark, archive_lines, folder, h)
-    report = rl.member_report(archive_lines, h)
+    checked = ["archive", "kind", "ragged", "cast_nulls"]
+    stored = spark.read.schema("archive string, kind string, ragged boolean, cast_nulls long").parquet(f"{folder}/typed").select(*checked)
+    failed = archive_lines.join(rl.archive_members(archive_lines).where("not complete").select("archive"), "archive", "left_semi")
+    report = rl.member_report(h, stored.union(rl.typed_all(rl.bound_all(failed, h)).select(*checked)))
     report.write.mode("overwrite").parquet(f"{folder}/load_report")
     return read_back(spark, f"{folder}/load_report", REPORT_SCHEMA)
 
@@ -154,8 +162,9 @@ def load_archive(spark: SparkSession, data_dir: str, archive: str, output_dir: s
     previous load of the same period) and returns their paths.
     """
     one = lines(spark, data_dir).where(F.col("archive") == archive)
-    rl.require_complete(rl.archive_members(one))
-    return write_typed_tables(spark, one, run_folder(spark, "archive_load", output_dir))
+    members = rl.archive_members(one)
+    rl.require_complete(members)
+    return write_typed_tables(spark, one, run_folder(spark, "archive_load", output_dir), periods=members.select("year", "quarter"))
 
 
 def quoted_tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions.periods import archive_quarter, archive_year
 from ledgerlake.operators import statements as st
@@ -15,6 +14,7 @@ from ledgerlake.plans.ingest import read_typed_table, write_raw_tables, write_ty
 from ledgerlake.plans.quality import run_quality_suite
 from ledgerlake.schemas import MART_SCHEMA
 from ledgerlake.sources import index_pages, listing
+from ledgerlake.sources import raw_lines as rl
 from ledgerlake.tables import path_exists, read_back, read_table, run_folder, shared_root, write_partitioned
 
 DEFAULT_YEAR = 2023
@@ -41,44 +41,46 @@ def periods_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.periods_to_load(read_table(spark, data_dir, "store_listing"))
 
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("bucket", T.StringType()), T.StructField("year", T.IntegerType()),
-                                T.StructField("quarter", T.IntegerType())])
+LOADED_COLUMNS = ["bucket", "archive", "member", "n_lines", "year", "quarter"]
+LOADED_SCHEMA = "bucket string, archive string, member string, n_lines long, year int, quarter int"
 
 
-def refresh_periods(spark: SparkSession, actions: DataFrame, archive_lines: DataFrame, folder: str) -> list[tuple]:
-    """Load every 'load' period not loaded before, then rebuild the marts of those periods.
+def refresh_periods(spark: SparkSession, actions: DataFrame, archive_lines: DataFrame, folder: str) -> DataFrame:
+    """Load every 'load' period that has news, then rebuild the marts of those periods; returns (bucket, year, quarter) of what was loaded.
 
-    Archive lines are matched to a period by bucket (the archive path's first
-    segment) and by the period in the archive name. Raw and typed tables are
-    written with dynamic partition overwrite, so a load interrupted midway is
-    simply redone; a period whose lines have not arrived yet stays to be loaded,
-    and one that was loaded is recorded in ``<folder>/loaded`` only after its
-    marts are written, so a rerun repeats no finished load. Returns the
-    periods loaded by this run.
+    Archive lines belong to a period by bucket (the archive path's first
+    segment) and by the period in the archive name. ``<folder>/loaded`` records
+    the members of each loaded archive with their numbers of lines. An archive is
+    loaded once all four of its data files are there, and again when a member
+    has another number of lines than recorded; until then its period stays to be
+    loaded. The record is written last, so a load that was stopped is done again,
+    and one that was finished is not repeated.
     """
-    progress = f"{folder}/loaded"
     keys = ["bucket", "year", "quarter"]
-    keyed = archive_lines.withColumns({"bucket": F.regexp_extract("archive", r"^([^/]+)/", 1), "year": archive_year("archive"),
-                                       "quarter": archive_quarter("archive")})
-    todo = actions.where(F.col("action") == "load").select(*keys).join(keyed, keys, "left_semi")
-    earlier = spark.createDataFrame([], PROGRESS_SCHEMA)
-    if path_exists(spark, progress):
-        earlier = spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
-        todo = todo.join(earlier, keys, "left_anti")
-    wanted = spark.createDataFrame([tuple(r) for r in todo.distinct().collect()], PROGRESS_SCHEMA)
-    if wanted.isEmpty():
-        return []
-    # Tables have one partition per period for all buckets, so buckets loaded earlier are written again with the new ones.
-    periods = wanted.select("year", "quarter").distinct()
-    written = wanted.union(earlier.join(periods, ["year", "quarter"], "left_semi").select(*keys))
-    lines = keyed.join(written, keys, "left_semi").select(*archive_lines.columns)
-    write_raw_tables(spark, lines, f"{folder}/raw")
-    paths = write_typed_tables(spark, lines, f"{folder}/typed")
-    typed = {k: read_typed_table(spark, p, k).join(F.broadcast(periods), ["year", "quarter"], "left_semi") for k, p in paths.items()}
+    keyed = rl.complete_archive_lines(archive_lines).withColumns({
+        "bucket": F.regexp_extract("archive", r"^([^/]+)/", 1), "year": archive_year("archive"), "quarter": archive_quarter("archive")})
+    there = keyed.groupBy("bucket", "archive", "member", "year", "quarter").agg(F.count("*").alias("n_lines")).select(*LOADED_COLUMNS)
+    record = f"{folder}/loaded"
+    earlier = spark.read.schema(LOADED_SCHEMA).parquet(record) if path_exists(spark, record) else spark.createDataFrame([], LOADED_SCHEMA)
+    news = there.join(actions.where("action = 'load'"), keys, "left_semi").join(earlier, LOADED_COLUMNS, "left_anti")
+    # Tables have one partition per period for all buckets, so archives loaded earlier are written again with the new ones.
+    chosen = news.select("archive").union(earlier.select("archive")).distinct()
+    pending = there.join(news.select("year", "quarter").distinct(), ["year", "quarter"], "left_semi").join(chosen, "archive", "left_semi")
+    pending = pending.join(news.select(*keys, F.lit(True).alias("new")).distinct(), keys, "left")
+    pending.write.mode("overwrite").parquet(f"{folder}/pending")
+    pending = spark.read.schema(f"{LOADED_SCHEMA}, new boolean").parquet(f"{folder}/pending")
+    loaded = pending.where("new").select(*keys).distinct()
+    if pending.isEmpty():
+        return loaded
+    periods = pending.select("year", "quarter").distinct()
+    lines = archive_lines.join(pending, "archive", "left_semi")
+    write_raw_tables(spark, lines, f"{folder}/raw", periods)
+    paths = write_typed_tables(spark, lines, f"{folder}/typed", periods=periods)
+    typed = {k: read_typed_table(spark, p, k).join(periods, ["year", "quarter"], "left_semi") for k, p in paths.items()}
     marts = st.statement_mart(typed["num"], typed["sub"], typed["pre"], stmts=st.STATEMENTS)
-    write_partitioned(marts, f"{folder}/marts", ["statement_type", "year", "quarter"])
-    wanted.write.mode("append").parquet(progress)
-    return [tuple(r) for r in wanted.collect()]
+    write_partitioned(marts, f"{folder}/marts", ["statement_type", "year", "quarter"], periods)
+    write_partitioned(pending.select(*LOADED_COLUMNS), record, ["year", "quarter"], periods)
+    return loaded
 
 
 def conditional_quarter_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ledgerlake.operators import quality as q
 from ledgerlake.operators import statements as st
 from ledgerlake.plans.concepts import load_quarter
-from ledgerlake.plans.statements import MART_TABLES
+from ledgerlake.plans.statements import MART_TABLES, write_fact
 from ledgerlake.schemas import MART_SCHEMA, NUM_SCHEMA
 from ledgerlake.tables import read_back, read_table, run_folder, write_partitioned
 
@@ -109,10 +109,13 @@ def run_quality_suite(spark: SparkSession, num: DataFrame, sub: DataFrame, pre:
     failing rows form their own table
     (``<folder>/failures/table_name=<table>/rule=<rule>``, read with the
     table's schema). Composite-key groups are stored the same way with their
-    row counts. The report has one row per declared check, hand-written
+    row counts. The facts are stored as ``<folder>/facts`` first, so that their
+    join runs once. All of it replaces what an earlier run left in the folder.
+    The report has one row per declared check, hand-written
     repeats included, with the number of rows (groups, for the composite key)
     it returns; a failing check never stops the others.
     """
+    facts = write_fact(spark, facts, f"{folder}/facts", by_statement=True)
     parts = [
         q.num_violations(num, sub).withColumn("table_name", F.lit("num")),
         q.sub_violations(sub).withColumn("table_name", F.lit("sub")),

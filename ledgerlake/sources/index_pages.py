@@ -42,14 +42,17 @@ class _Anchors(HTMLParser):
             self.found[-1][1] += data
 
 
-@pandas_udf(T.ArrayType(T.StructType([T.StructField("href", T.StringType()), T.StructField("link_text", T.StringType())])))
+@pandas_udf(T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in ("href", "link_text", "second_token")])))
 def page_anchors(pages: pd.Series) -> pd.Series:
-    """Anchors with an href of each page, character references decoded and text trimmed."""
+    """Anchors with an href of each page, character references decoded and text trimmed.
+
+    The text's second token is told here, where every kind of white space counts, no-break spaces too.
+    """
     def parse(html: str | None) -> list[dict[str, str]]:
         parser = _Anchors()
         parser.feed(html or "")
         parser.close()
-        return [{"href": href, "link_text": text.strip()} for href, text in parser.found]
+        return [{"href": href, "link_text": text.strip(), "second_token": (text.split()[1:2] or [None])[0]} for href, text in parser.found]
     return pages.map(parse)
 
 
@@ -60,7 +63,7 @@ def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
 
 
 def anchors(pages: DataFrame) -> DataFrame:
-    """One row per anchor with an href: page_id, page url, href and cleaned link text."""
+    """One row per anchor with an href: page_id, page url, href, cleaned link text and its second token."""
     return pages.select("page_id", "url", F.inline(page_anchors("html")))
 
 
@@ -73,9 +76,7 @@ def archive_links(pages: DataFrame, year: int, quarter: int | None = None) -> Da
     are kept.
     """
     a = anchors(pages).where(F.col("href").endswith(".zip") & F.col("link_text").contains(str(year)))
-    tokens = F.split(F.col("link_text"), r"\s+")
-    token = F.when(F.size(tokens) >= 2, F.element_at(tokens, 2))
-    out = a.withColumn("quarter_token", token)
+    out = a.withColumnRenamed("second_token", "quarter_token")
     if quarter is not None:
         out = out.where(F.col("quarter_token") == F.lit(f"Q{quarter}"))
     return out.select(

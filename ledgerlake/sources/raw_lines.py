@@ -19,6 +19,9 @@ the data lines as the side to broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,24 +133,23 @@ def bound_all(lines: DataFrame, header_table: DataFrame | None = None) -> DataFr
 
 
 def typed_all(bound: DataFrame) -> DataFrame:
-    """Typed columns of every kind from ``bound_all`` output, plus kind, period and lineage."""
-    typed = [typed_field(F.col(f"_raw_{c}"), t).alias(c) for c, t in ALL_COLUMNS]
-    return bound.select("kind", "year", "quarter", *typed, archive_label("archive").alias("source_file"))
-
-
-def cast_null_count(bound: DataFrame) -> Column:
-    """Per bound line: non-empty fields of its kind's numeric columns that typing made null."""
-    terms = []
-    for c, t in ALL_COLUMNS:
-        if not is_numeric_type(t):
-            continue
-        kinds = [k for k in KINDS if c in names(KIND_COLUMNS[k])]
-        lost = F.col("kind").isin(kinds) & F.col(f"_raw_{c}").isNotNull() & typed_field(F.col(f"_raw_{c}"), t).isNull()
-        terms.append(lost.cast("long"))
-    total = terms[0]
-    for x in terms[1:]:
-        total = total + x
-    return total
+    """Typed columns of every kind from ``bound_all`` output, with each row's period, line and what its load lost.
+
+    ``ragged`` tells lines whose field count differs from their header's;
+    ``cast_nulls`` counts non-empty fields of the kind's numeric columns that
+    typing made null.
+    """
+    typed = bound.select("kind", "year", "quarter", "archive", "line_no", *[f"_raw_{c}" for c, t in ALL_COLUMNS if is_numeric_type(t)],
+                         *[typed_field(F.col(f"_raw_{c}"), t).alias(c) for c, t in ALL_COLUMNS],
+                         archive_label("archive").alias("source_file"), (F.col("line_fields") != F.col("header_fields")).alias("ragged"))
+    lost = [_of_kind(c) & F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull() for c, t in ALL_COLUMNS if is_numeric_type(t)]
+    return typed.select("kind", "year", "quarter", "archive", "line_no", *[c for c, _ in ALL_COLUMNS], "source_file", "ragged",
+                        reduce(add, (x.cast("long") for x in lost)).alias("cast_nulls"))
+
+
+def _of_kind(column: str) -> Column:
+    """Whether a row's kind has the column."""
+    return F.col("kind").isin([k for k in KINDS if column in names(KIND_COLUMNS[k])])
 
 
 def typed_load(lines: DataFrame, kind: str, header_table: DataFrame | None = None) -> DataFrame:
@@ -162,22 +164,13 @@ def typed_load(lines: DataFrame, kind: str, header_table: DataFrame | None = Non
     return b.select("archive", "line_no", *typed, archive_label("archive").alias("source_file"))
 
 
-def cast_failures(lines: DataFrame, kinds=KINDS, header_table: DataFrame | None = None) -> DataFrame:
+def cast_failures(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Every non-empty bound field of a numeric column that typing turned into null."""
-    parts = []
-    for kind in kinds:
-        numeric = [(c, t) for c, t in KIND_COLUMNS[kind] if is_numeric_type(t)]
-        b = bound_lines(lines, kind, header_table)
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_value"),
-                                   typed_field(F.col(f"_raw_{c}"), t).isNull().alias("_lost"))
-                          for c, t in numeric])
-        parts.append(b.select("archive", "member", "line_no", F.explode(cells).alias("c"))
-                      .where(F.col("c.raw_value").isNotNull() & F.col("c._lost"))
-                      .select("archive", "member", "line_no", "c.column_name", "c.raw_value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*[F.when(_of_kind(c) & typed_field(F.col(f"_raw_{c}"), t).isNull(),
+                             F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("raw_value")))
+                      for c, t in ALL_COLUMNS if is_numeric_type(t)])
+    return (bound_all(lines, header_table).select("archive", "member", "line_no", F.explode(cells).alias("cell"))
+            .where(F.col("cell.raw_value").isNotNull()).select("archive", "member", "line_no", "cell.column_name", "cell.raw_value"))
 
 
 def ragged_rows(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
@@ -212,14 +205,6 @@ def header_conformance(lines: DataFrame, header_table: DataFrame | None = None)
                           & (F.size("repeated") == 0))
 
 
-def unknown_columns(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
-    """Header names outside each member's kind columns, sorted and distinct."""
-    expected = {k: names(KIND_COLUMNS[k]) for k in KINDS}
-    h = header_table if header_table is not None else headers(lines)
-    return h.select("archive", "member", F.array_sort(
-        F.array_except("header", _kind_literal(expected)[F.col("kind")])).alias("unknown_columns"))
-
-
 def archive_members(lines: DataFrame) -> DataFrame:
     """Members present in each archive and which of the four data files are missing or extra."""
     present = lines.select("archive", "member").distinct()
@@ -253,23 +238,19 @@ def complete_archive_lines(lines: DataFrame) -> DataFrame:
     return lines.join(ok, F.col("archive") == F.col("_ok_archive"), "left_semi")
 
 
-def member_report(lines: DataFrame, header_table: DataFrame | None = None,
-                  bound: DataFrame | None = None) -> DataFrame:
+def member_report(header_table: DataFrame, typed: DataFrame) -> DataFrame:
     """Per (archive, member) of the four kinds: data lines, ragged lines, cast nulls, unknown names.
 
-    The three counts come from one aggregation over the bound lines.
+    typed is ``typed_all`` output, or a stored table with its columns archive,
+    kind, ragged and cast_nulls; the three counts come from one aggregation.
     """
-    h = header_table if header_table is not None else headers(lines)
-    b = bound if bound is not None else bound_all(lines, h)
-    counts = b.groupBy("archive", "member").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.sum((F.col("line_fields") != F.col("header_fields")).cast("long")).alias("ragged_lines"),
-        F.sum(cast_null_count(b)).alias("cast_nulls"))
-    base = h.select("archive", "member", "year", "quarter").join(unknown_columns(lines, h), ["archive", "member"])
-    out = base.join(counts, ["archive", "member"], "left")
-    return out.select("archive", "member", "year", "quarter",
-                      *[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x) for x in ("data_lines", "ragged_lines", "cast_nulls")],
-                      "unknown_columns")
+    counts = typed.groupBy("archive", F.concat("kind", F.lit(".txt")).alias("member")).agg(
+        F.count(F.lit(1)).alias("data_lines"), F.sum(F.col("ragged").cast("long")).alias("ragged_lines"), F.sum("cast_nulls").alias("cast_nulls"))
+    expected = _kind_literal({k: names(KIND_COLUMNS[k]) for k in KINDS})[F.col("kind")]
+    base = header_table.select("archive", "member", "year", "quarter", F.array_sort(F.array_except("header", expected)).alias("unknown_columns"))
+    return base.join(counts, ["archive", "member"], "left").select(
+        "archive", "member", "year", "quarter",
+        *[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x) for x in ("data_lines", "ragged_lines", "cast_nulls")], "unknown_columns")
 
 
 def json_records(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:

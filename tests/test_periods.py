@@ -11,6 +11,7 @@ import pytest
 from ledgerlake.plans import periods as jobs
 from ledgerlake.plans.periods import refresh_periods
 from ledgerlake.sources import listing
+from ledgerlake.tables import path_exists
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -74,8 +75,8 @@ def test_archive_links_match_brute_force(spark, request, which, year, quarter):
 
 
 def test_archive_links_edge_cases(spark):
-    # made-up page: relative, absolute and root hrefs, wrong year, lower-case quarter, nested markup
-    html = ('<a href="files/2020q1.zip">2020 Q1</a><a href="/a/2020q2.zip"><b>2020 Q2</b></a>'
+    # made-up page: no-break spaces, relative, absolute and root hrefs, wrong year, lower-case quarter, nested markup
+    html = ('<a href="files/2020q1.zip">2020&nbsp;Q1</a><a href="/a/2020q2.zip"><b>2020 Q2</b></a>'
             '<a href="https://x.test/2020q3.zip">2020 q3</a><a href="2020q4.zip">2021 Q4</a>'
             '<a href="n.html">2020 Q1 notes</a><a href="../up/2020Q4.zip">2020Q4</a><a>2020 Q1</a>')
     pages = spark.createDataFrame([(1, "https://h.test/d/index.html", html)], "page_id long, url string, html string")
@@ -90,30 +91,58 @@ def test_archive_links_edge_cases(spark):
     assert [r.target_name for r in archive_links(pages, 2020, 1).collect()] == ["2020_Q1.zip"]
 
 
-def test_refresh_loads_once_and_builds_marts(spark, out_dir):
-    # made-up listing and archive lines for one complete, unconverted period
-    keys = [f"raw/2020/q1/{k}.txt" for k in ("num", "pre", "sub", "tag")] + ["raw/2020/q2/num.txt"]
-    lst = spark.createDataFrame([("bkt", k, 1, None) for k in keys],
-                                "bucket string, key string, size_bytes long, last_modified timestamp")
-    arch = "bkt/archives/2020_Q1.zip"
-    rows = [
-        (arch, "num.txt", 0, "adsh\ttag\tversion\tddate\tqtrs\tuom\tvalue"),
-        (arch, "num.txt", 1, "A1\tAssets\tv\t20200331\t0\tUSD\t10"),
-        (arch, "pre.txt", 0, "adsh\treport\tline\tstmt\ttag\tversion\tplabel"),
-        (arch, "pre.txt", 1, "A1\t1\t1\tBS\tAssets\tv\tTotal"),
-        (arch, "sub.txt", 0, "adsh\tcik\tname\tfiled\tfy\tfp"),
-        (arch, "sub.txt", 1, "A1\t7\tCo\t20200415\t2020\tQ1"),
-        (arch, "tag.txt", 0, "tag\tversion"),
-    ]
-    lines = spark.createDataFrame(rows, "archive string, member string, line_no long, line string")
-    actions = listing.refresh_actions(lst)
-    assert {(r.year, r.quarter, r.action) for r in actions.collect()} == {(2020, 1, "load"), (2020, 2, "incomplete")}
-    assert refresh_periods(spark, actions, lines, out_dir) == [("bkt", 2020, 1)]
-    marts = spark.read.parquet(f"{out_dir}/marts").collect()
-    typed_num = spark.read.parquet(f"{out_dir}/typed/typed/kind=num").collect()
-    assert len(typed_num) == 1 and typed_num[0].source_file == "2020q1"
-    assert len(marts) == 1 and float(marts[0].total_value) == 10.0 and marts[0].company_name == "Co"
-    assert refresh_periods(spark, actions, lines, out_dir) == []
+MEMBERS = {
+    "num": ["adsh\ttag\tversion\tddate\tqtrs\tuom\tvalue", "{0}\tAssets\tv\t20200331\t0\tUSD\t10"],
+    "pre": ["adsh\treport\tline\tstmt\ttag\tversion\tplabel", "{0}\t1\t1\tBS\tAssets\tv\tTotal"],
+    "sub": ["adsh\tcik\tname\tfiled\tfy\tfp", "{0}\t7\tCo\t20200415\t2020\tQ1"],
+    "tag": ["tag\tversion"],
+}
+
+
+def landed(spark, *periods):
+    """A made-up listing of complete, unconverted periods (bucket, year, quarter), and its actions."""
+    rows = [(b, f"raw/{y}/q{q}/{k}.txt", 1, None) for b, y, q in periods for k in MEMBERS]
+    return listing.refresh_actions(spark.createDataFrame(rows, "bucket string, key string, size_bytes long, last_modified timestamp"))
+
+
+def delivered(spark, *parts):
+    """Made-up archive lines: (archive, filing, members)."""
+    rows = [(a, f"{k}.txt", i, x.format(adsh)) for a, adsh, kinds in parts for k in kinds for i, x in enumerate(MEMBERS[k])]
+    return spark.createDataFrame(rows, "archive string, member string, line_no long, line string")
+
+
+def refreshed(spark, actions, lines, folder):
+    """Periods loaded by one refresh, and the filings then in the typed numbers and in the marts."""
+    loaded = sorted(tuple(r) for r in refresh_periods(spark, actions, lines, folder).collect())
+    if not path_exists(spark, f"{folder}/marts"):
+        return loaded, [], []
+    filings = lambda path: sorted((r.adsh, r.year, r.quarter) for r in spark.read.parquet(path).collect())
+    return loaded, filings(f"{folder}/typed/typed/kind=num"), filings(f"{folder}/marts")
+
+
+def test_refresh_takes_files_that_arrive_in_two_steps(spark, out_dir):
+    arch = "b/archives/2020_Q1.zip"
+    actions = landed(spark, ("b", 2020, 1))
+    assert refreshed(spark, actions, delivered(spark, (arch, "A1", ["num"])), out_dir) == ([], [], [])
+    whole = delivered(spark, (arch, "A1", MEMBERS))
+    rows = [("A1", 2020, 1)]
+    assert refreshed(spark, actions, whole, out_dir) == ([("b", 2020, 1)], rows, rows)
+    assert refreshed(spark, actions, whole, out_dir) == ([], rows, rows)
+    more = whole.union(spark.createDataFrame([(arch, "num.txt", 2, MEMBERS["num"][1].format("A1"))]))
+    assert refreshed(spark, actions, more, out_dir) == ([("b", 2020, 1)], rows * 2, rows)
+
+
+def test_refresh_keeps_buckets_apart(spark, out_dir):
+    one, two, other = "b/archives/2020_Q1.zip", "c/archives/2020_Q1.zip", "b/archives/2020_Q2.zip"
+    first = delivered(spark, (one, "A1", MEMBERS), (other, "A3", MEMBERS))
+    actions = landed(spark, ("b", 2020, 1), ("b", 2020, 2))
+    rows = [("A1", 2020, 1), ("A3", 2020, 2)]
+    assert refreshed(spark, actions, first, out_dir) == ([("b", 2020, 1), ("b", 2020, 2)], rows, rows)
+    both = first.union(delivered(spark, (two, "A2", MEMBERS)))
+    actions = landed(spark, ("b", 2020, 1), ("b", 2020, 2), ("c", 2020, 1))
+    rows = [("A1", 2020, 1), ("A2", 2020, 1), ("A3", 2020, 2)]
+    assert refreshed(spark, actions, both, out_dir) == ([("c", 2020, 1)], rows, rows)
+    assert refreshed(spark, actions, both, out_dir) == ([], rows, rows)
 
 
 def test_archive_to_marts_equals_marts_of_typed_loads(spark, odd):
