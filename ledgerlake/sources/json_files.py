@@ -56,6 +56,16 @@ def documents(files: DataFrame) -> DataFrame:
     return docs.select("path", *counts, F.to_json("_doc").alias("doc"))
 
 
+def objects_by_kind(files: DataFrame) -> DataFrame:
+    """Every JSON object of chunk files and of the arrays in bundles, with its kind: path, kind, record."""
+    parsed = parsed_files(files)
+    chunks = parsed.where(F.col("path").contains("/json/")).select("path", file_kind(F.col("path")).alias("kind"), F.explode(as_array(F.col("_doc"))).alias("_el"))
+    bundles = parsed.where(F.col("path").contains("/bundles/") & is_object_text(F.col("_text")))
+    arrays = F.map_from_arrays(F.array(*map(F.lit, BUNDLE_KINDS)), F.array(*[array_at(F.col("_doc"), f"$.{k}") for k in BUNDLE_KINDS]))
+    bundled = bundles.select("path", F.explode(arrays).alias("kind", "_array")).select("path", "kind", F.explode("_array").alias("_el"))
+    return chunks.union(bundled).select("path", "kind", F.to_json("_el").alias("record")).where(F.col("record").startswith("{"))
+
+
 SECTION_STATEMENTS = {"Balance Sheet": "BS", "Cash Flow": "CF", "Income Statement": "IS"}
 
 

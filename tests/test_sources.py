@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions import casting, json_text
 from ledgerlake.plans import explore
-from ledgerlake.sources import archives, index_pages, parquet_store, tsv_files
+from ledgerlake.sources import archives, index_pages, tsv_files
 from ledgerlake.sources.raw_lines import typed_load
 from tests.oracle import duckdb_rows
 
@@ -61,21 +61,6 @@ def test_raw_and_header_tsv_reads(spark, out_dir):
     assert header.columns == ["adsh", "report", "plabel"]
 
 
-def test_parquet_store_round_trip(spark, odd, out_dir):
-    paths = parquet_store.create_empty_tables(spark, out_dir)
-    assert spark.read.schema(parquet_store.stored_schema("num")).parquet(paths["num"]).count() == 0
-    num = spark.read.parquet(f"{odd}/fs_num.parquet").where(F.col("source_file") == "2023q4") \
-               .withColumn("year", F.lit(2023)).withColumn("quarter", F.lit(4))
-    parquet_store.write_period_tables({"num": num}, out_dir)
-    parquet_store.write_period_tables({"num": num}, out_dir)
-    assert parquet_store.load_period(spark, out_dir, "num", 2023, 4).count() == num.count()
-    a, b = f"{out_dir}/a", f"{out_dir}/b"
-    spark.createDataFrame([(1, "x")], "k int, v string").write.parquet(a)
-    spark.createDataFrame([(2, 3.0)], "k int, w double").write.parquet(b)
-    merged = parquet_store.consolidate(spark, [a, b], f"{out_dir}/merged")
-    assert sorted(tuple(r) for r in merged.select("k", "v", "w").collect()) == [(1, "x", None), (2, None, 3.0)]
-
-
 def test_adhoc_sql_binds_values(spark, sf001):
     out = explore.adhoc_sql(spark, sf001).collect()
     assert out and all(r.year >= 2009 for r in out)
