@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.json_text import accept_repeated_keys, as_array, array_at
 from ledgerlake.functions.periods import label_quarter, label_year
@@ -12,7 +13,7 @@ from ledgerlake.operators.ordering import number_within_groups
 from ledgerlake.schemas import KINDS, TABLE_OF_KIND
 from ledgerlake.sources import json_files as jf
 from ledgerlake.sources import raw_lines as rl
-from ledgerlake.tables import read_table, run_folder
+from ledgerlake.tables import path_exists, read_table, run_folder, write_partitioned
 
 CHUNK_RECORDS = 200
 BUNDLE_RECORDS = 1000
@@ -56,66 +57,61 @@ def numbered_records(lines: DataFrame, scratch_path: str) -> DataFrame:
 
 
 def chunk_records(numbered: DataFrame, n: int = CHUNK_RECORDS) -> DataFrame:
-    """Group numbered records into JSON array chunks of n records in record order."""
+    """Group numbered records into JSON array chunks of n records in record order, with each record's archive and line."""
     keyed = numbered.withColumn("chunk_no", F.floor(F.col("record_no") / n).cast("int"))
     grouped = keyed.groupBy("year", "quarter", "kind", "chunk_no").agg(
-        F.array_sort(F.collect_list(F.struct("record_no", "record"))).alias("_recs"))
+        F.array_sort(F.collect_list(F.struct("record_no", "archive", "line_no", "record"))).alias("_recs"))
     body = F.concat(F.lit("["), F.array_join(F.transform("_recs", lambda r: r["record"]), ","), F.lit("]"))
     return grouped.select(
         "year", "quarter", "kind", "chunk_no",
         F.concat("kind", F.lit("_"), F.col("chunk_no").cast("string"), F.lit(".json.gz")).alias("name"),
-        F.size("_recs").cast("int").alias("n_records"), body.alias("body"))
+        F.size("_recs").cast("int").alias("n_records"),
+        F.transform("_recs", lambda r: F.struct(r["archive"].alias("archive"), r["line_no"].alias("line_no"))).alias("origins"), body.alias("body"))
 
 
-def period_dir(year="year", quarter="quarter"):
-    return F.concat(F.col(year).cast("string"), F.lit("q"), F.col(quarter).cast("string"))
+def write_documents(documents: DataFrame, folder: str) -> DataFrame:
+    """Write each body as a gzip text file of its own, and an index that names them; returns what is stored.
 
-
-def write_chunks(chunks: DataFrame, path: str) -> None:
-    """Write each chunk as one gzip file under period=<YYYYqN>/name=<kind>_<i>.json.gz/."""
-    (chunks.select(period_dir().alias("period"), "name", "body")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .option("compression", "gzip").partitionBy("period", "name").text(path))
+    documents has year, quarter, body and columns that describe it. Files lie
+    side by side in one folder per period below ``<folder>/json``. Spark names
+    them itself, so the table ``<folder>/index`` holds all other columns of
+    documents, with the SHA-256 of the body to find the file by. Periods that
+    are in the index already are skipped. The index is written last, so a
+    period whose writing was stopped is written again.
+    """
+    spark = documents.sparkSession
+    index = f"{folder}/index"
+    index_schema = T.StructType([f for f in documents.schema if f.name != "body"] + [T.StructField("sha256", T.StringType())])
+    if path_exists(spark, index):
+        done = spark.read.schema(index_schema).parquet(index).select("year", "quarter").distinct()
+        documents = documents.join(done, ["year", "quarter"], "left_anti").select(*documents.columns)
+    # Written once, so that files and index come from the same rows even if a task is repeated.
+    documents.write.mode("overwrite").parquet(f"{folder}/staged")
+    staged = spark.read.schema(documents.schema).parquet(f"{folder}/staged")
+    periods = staged.select("year", "quarter").distinct()
+    files = staged.select("year", "quarter", "body").hint("rebalance", "year", "quarter")
+    (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
+          .option("maxRecordsPerFile", 1).partitionBy("year", "quarter").text(f"{folder}/json"))
+    write_partitioned(staged.withColumn("sha256", F.sha2("body", 256)).select(*index_schema.fieldNames()), index, ["year", "quarter"], periods)
+    return read_documents(spark, folder, index_schema)
+
+
+def read_documents(spark: SparkSession, folder: str, index_schema: T.StructType) -> DataFrame:
+    """Stored documents with the columns that describe them and their body; a file that was damaged since is left out."""
+    index = spark.read.schema(index_schema).parquet(f"{folder}/index")
+    # The text reader takes no folder without files for one with periods.
+    files = spark.createDataFrame([], "value string") if index.isEmpty() else spark.read.text(f"{folder}/json").select("value")
+    # Files with equal bodies are interchangeable.
+    bodies = files.groupBy(F.sha2("value", 256).alias("sha256")).agg(F.any_value("value").alias("body"))
+    return index.join(bodies, "sha256").select(*[c for c in index_schema.fieldNames() if c != "sha256"], "body")
 
 
 def json_record_chunks(spark: SparkSession, data_dir: str, n: int = CHUNK_RECORDS,
                        output_dir: str | None = None) -> DataFrame:
-    """Split each period's raw records of each kind into JSON array chunks of n records."""
+    """Split each period's raw records of each kind into JSON array chunks of n records; returns the stored chunks."""
     folder = run_folder(spark, "json_chunks", output_dir)
     chunks = chunk_records(numbered_records(read_table(spark, data_dir, "tsv_lines"), f"{folder}/numbered"), n)
-    write_chunks(chunks, f"{folder}/json")
-    return chunks
-
-
-def existing_periods(spark: SparkSession, path: str) -> list[str]:
-    """Period partitions already present below a JSON output folder (file-system listing only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(p)
-            if s.isDirectory() and s.getPath().getName().startswith("period=")]
-
-
-def _written_files(spark: SparkSession, path: str, partitions: list[str]) -> DataFrame:
-    """Written text files (one row per file) with their partition values; empty when none were written."""
-    if not existing_periods(spark, path):
-        return spark.createDataFrame([], ", ".join(["value string"] + [f"{p} string" for p in partitions]))
-    return spark.read.option("wholetext", "true").text(path)
-
-
-def load_chunk_files(spark: SparkSession, path: str) -> DataFrame:
-    """Load written chunk files: one semi-structured row per record, with its chunk position."""
-    files = _written_files(spark, path, ["period", "name"])
-    parsed = files.select("period", "name", F.try_parse_json("value").alias("_doc"))
-    return parsed.select(
-        F.regexp_extract("period", r"^([0-9]{4})q", 1).cast("int").alias("year"),
-        F.regexp_extract("period", r"q([1-4])$", 1).cast("int").alias("quarter"),
-        F.regexp_extract("name", r"^(.*)_[0-9]+\.json\.gz$", 1).alias("kind"),
-        F.regexp_extract("name", r"_([0-9]+)\.json\.gz$", 1).cast("int").alias("chunk_no"),
-        F.posexplode(as_array(F.col("_doc"))).alias("element_index", "data"))
+    return write_documents(chunks, folder).drop("origins")
 
 
 def json_chunk_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -123,25 +119,16 @@ def json_chunk_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Convert raw members to gzip JSON chunks, load one record per row, expose section views.
 
     Periods whose JSON output already exists below the output folder are
-    skipped. Loaded records are registered as the views JSON_BS, JSON_CF and
-    JSON_IS (identical and unfiltered) and their union JSON_FV, which is
-    returned with each record's archive and line number.
+    skipped. Each record's archive and line are stored beside its chunk, so
+    archives that arrive later never change them. Loaded records are registered
+    as the views JSON_BS, JSON_CF and JSON_IS (identical and unfiltered) and
+    their union JSON_FV, which is returned.
     """
-    folder = output_dir or run_folder(spark, "json_ingest")
-    json_path = f"{folder}/json"
-    done = existing_periods(spark, json_path)
-    numbered = numbered_records(read_table(spark, data_dir, "tsv_lines"), f"{folder}/numbered")
-    chunks = chunk_records(numbered, n)
-    if done:
-        chunks = chunks.where(~period_dir().isin(done))
-    write_chunks(chunks, json_path)
-    loaded = load_chunk_files(spark, json_path)
-    origin = numbered.select(F.col("year").alias("_y"), F.col("quarter").alias("_q"), F.col("kind").alias("_k"),
-                             "record_no", "archive", "line_no")
-    recs = loaded.join(origin, (F.col("year") == F.col("_y")) & (F.col("quarter") == F.col("_q"))
-                       & (F.col("kind") == F.col("_k"))
-                       & (F.col("record_no") == F.col("chunk_no") * n + F.col("element_index")))
-    recs = recs.select("kind", "year", "quarter", "archive", "line_no", F.to_json("data").alias("record"))
+    folder = run_folder(spark, "json_ingest", output_dir)
+    stored = write_documents(chunk_records(numbered_records(read_table(spark, data_dir, "tsv_lines"), f"{folder}/numbered"), n), folder)
+    records = stored.select("kind", "year", "quarter", "origins", F.posexplode(as_array(F.try_parse_json("body"))).alias("_at", "_record"))
+    origin = F.col("origins")[F.col("_at")]
+    recs = records.select("kind", "year", "quarter", origin["archive"].alias("archive"), origin["line_no"].alias("line_no"), F.to_json("_record").alias("record"))
     for name in ("JSON_BS", "JSON_CF", "JSON_IS"):
         recs.createOrReplaceTempView(name)
     combined = jf.combined_view(recs).select("section_type", "kind", "year", "quarter", "archive", "line_no", "record")
@@ -174,7 +161,7 @@ def bundle_documents(tables: dict[str, DataFrame], scratch_path: str, n: int = B
     pieces = []
     for i, k in enumerate(KINDS):
         pieces += [F.lit(("{" if i == 0 else "],") + f'"{k}":['), F.array_join(F.col(k), ",")]
-    return docs.select("year", "quarter", "bundle_no", F.concat(*pieces, F.lit("]}")).alias("doc"))
+    return docs.select("year", "quarter", "bundle_no", F.concat(*pieces, F.lit("]}")).alias("body"))
 
 
 def json_bundle_ingest(spark: SparkSession, data_dir: str, n: int = BUNDLE_RECORDS,
@@ -183,19 +170,12 @@ def json_bundle_ingest(spark: SparkSession, data_dir: str, n: int = BUNDLE_RECOR
 
     Each document is written as its own file under its period; loading reads
     every file as one semi-structured row and skips documents that do not
-    parse. Returns the per-document record counts.
+    parse. Periods already stored below output_dir are skipped. Returns the
+    per-document record counts.
     """
     folder = run_folder(spark, "json_bundles", output_dir)
     tables = {k: read_table(spark, data_dir, TABLE_OF_KIND[k]) for k in KINDS}
-    docs = bundle_documents(tables, f"{folder}/numbered", n)
-    (docs.select(period_dir().alias("period"), "bundle_no", "doc")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period", "bundle_no").text(f"{folder}/bundles"))
-    files = _written_files(spark, f"{folder}/bundles", ["period", "bundle_no"])
-    loaded = files.select("period", F.col("bundle_no").cast("int"), F.try_parse_json("value").alias("_doc")) \
-                  .where(F.col("_doc").isNotNull())
+    stored = write_documents(bundle_documents(tables, f"{folder}/numbered", n), folder)
+    loaded = stored.withColumn("_doc", F.try_parse_json("body")).where(F.col("_doc").isNotNull())
     counts = [F.size(array_at(F.col("_doc"), f"$.{k}")).cast("long").alias(f"n_{k}") for k in KINDS]
-    return loaded.select(
-        F.regexp_extract("period", r"^([0-9]{4})q", 1).cast("int").alias("year"),
-        F.regexp_extract("period", r"q([1-4])$", 1).cast("int").alias("quarter"),
-        "bundle_no", *counts)
+    return loaded.select("year", "quarter", "bundle_no", *counts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import gzip
 import json
 import math
 
@@ -91,10 +93,29 @@ def test_bundle_laws(spark, odd, n):
             assert all(d[f"n_{k}"] <= n for d in docs)
 
 
-def test_chunk_ingest_skips_existing_period(spark, sf001, out_dir):
-    first = jobs.json_chunk_ingest(spark, sf001, output_dir=out_dir).count()
-    again = jobs.json_chunk_ingest(spark, sf001, output_dir=out_dir).count()
-    assert first == again
+def archive_lines(spark, path, *archives):
+    """Made-up number files: (archive, its values)."""
+    rows = [(a, "num.txt", i, x) for a, values in archives for i, x in enumerate(["value", *values])]
+    spark.createDataFrame(rows, "archive string, member string, line_no long, line string").write.mode("overwrite").parquet(f"{path}/tsv_lines.parquet")
+
+
+def test_later_archives_leave_stored_records_alone(spark, out_dir):
+    data, out = f"{out_dir}/data", f"{out_dir}/out"
+    found = lambda: sorted((r.archive, r.line_no, json.loads(r.record)["value"]) for r in jobs.json_chunk_ingest(spark, data, out, n=2).collect())
+    b = ("b/archives/2020_Q1.zip", ["1", "2", "2"])
+    archive_lines(spark, data, b)
+    first = [(b[0], i, v) for i, v in enumerate(b[1], 1) for _ in range(3)]
+    assert found() == first
+    archive_lines(spark, data, ("a/archives/2020_Q1.zip", ["9"]), b, ("a/archives/2020_Q2.zip", ["7"]))
+    assert found() == [("a/archives/2020_Q2.zip", 1, "7")] * 3 + first
+
+
+def test_folders_grow_with_periods_only(spark, odd, out_dir):
+    chunks = jobs.json_record_chunks(spark, odd, n=5, output_dir=out_dir).collect()
+    folders = glob.glob(f"{out_dir}/json/year=*/quarter=*")
+    assert len(folders) == len({(r.year, r.quarter) for r in chunks}) and not glob.glob(f"{out_dir}/json/year=*/quarter=*/*/")
+    files = glob.glob(f"{out_dir}/json/year=*/quarter=*/*.gz")
+    assert len(files) == len(chunks) and all(len(json.loads(gzip.open(f).read())) <= 5 for f in files[:20])
 
 
 def test_route_by_stmt_option(spark):
