@@ -2,19 +2,20 @@
 
 Moments come from one grouped aggregation with partial aggregates. Exact
 quartiles use the value at position q*(count-1) of the sorted values,
-interpolated linearly between neighbours; positions are found with a
-distributed sort (see ``ordering.number_within_groups``), and only the few
-rows at the needed positions are kept. Approximate quartiles use Spark's
-mergeable quantile sketches and never sort.
+interpolated linearly between neighbours. They are selected, not sorted for: a
+mergeable quantile sketch gives a narrow range that holds the values at the
+wanted positions, values below it are only counted, and those within it, a
+few in 100,000 and repeats, are counted one by one. Approximate quartiles come
+from the sketches alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.ordering import number_within_groups
-
+#: A sketch misses a position by at most one in so many values.
+SKETCH_ACCURACY = 100_000
 QUARTILES = (0.25, 0.5, 0.75)
 SUMMARY_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
@@ -36,30 +37,34 @@ def _frame(df: DataFrame, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([(i, c) for i, c in enumerate(columns)], "_ord int, column_name string")
 
 
-def describe_exact(df: DataFrame, columns: list[str], scratch_path: str) -> DataFrame:
+def quartiles(values: DataFrame, moments: DataFrame) -> DataFrame:
+    """column_name, p25, p50, p75 of (column_name, v) rows, exactly; moments has the count of each column."""
+    margin = 2 / SKETCH_ACCURACY
+    # The k-th value, counted from 0, and the one after it; a sketch is asked for shares of the count.
+    n = F.col("count")
+    wanted = moments.select("column_name", "count", F.posexplode(F.array(*[F.lit(q) * (n - 1) for q in QUARTILES])).alias("quartile", "position"))
+    wanted = wanted.withColumn("k", F.floor("position"))
+    sketched = values.groupBy("column_name").agg(F.percentile_approx("v", [x for q in QUARTILES for x in (max(0.0, q - margin), min(1.0, q + margin))], SKETCH_ACCURACY).alias("around"))
+    ranges = wanted.join(sketched, "column_name").select(
+        "column_name", "quartile", "position", "k", F.get("around", 2 * F.col("quartile")).alias("low"), F.get("around", 2 * F.col("quartile") + 1).alias("high"))
+    # Null stands for all values below the range and NaN, which sorts last, for those above it. A wanted value may be the nearest of them.
+    place = F.when(F.col("v") < F.col("low"), F.lit(None)).when(F.col("v") > F.col("high"), F.lit(float("nan"))).otherwise(F.col("v"))
+    key = ["column_name", "quartile", "position", "k"]
+    counted = values.join(F.broadcast(ranges), "column_name").groupBy(*key, place.alias("v")).agg(
+        F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"))
+    through = F.sum("n").over(Window.partitionBy(*key).orderBy(F.asc_nulls_first("v")))
+    at = lambda k: F.max(F.when((k >= F.col("through") - F.col("n")) & (k < F.col("through")), F.when(F.col("v").isNull(), F.col("most")).otherwise(F.col("least"))))
+    found = counted.withColumn("through", through).groupBy(*key).agg(at(F.col("k")).alias("low"), at(F.col("k") + 1).alias("next"))
+    share = F.col("position") - F.col("k")
+    value = F.when(share == 0, F.col("low")).otherwise(F.col("low") + share * (F.col("next") - F.col("low")))
+    return found.groupBy("column_name").agg(*[F.max(F.when(F.col("quartile") == i, value)).alias(name) for i, name in enumerate(("p25", "p50", "p75"))])
+
+
+def describe_exact(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact summary, one row per column; every statistic is null for a column with no values."""
     values = long_values(df, columns)
     moments = _moments(values)
-    ranked = number_within_groups(values, ["column_name"], ["v"], "_rank", scratch_path)
-    picks = ranked.join(F.broadcast(moments.select("column_name", F.col("count").alias("_n"))), "column_name")
-    wanted = F.lit(False)
-    for q in QUARTILES:
-        lo = F.floor(F.lit(q) * (F.col("_n") - 1))
-        wanted = wanted | (F.col("_rank") == lo) | (F.col("_rank") == lo + 1)
-    picks = picks.where(wanted)
-    aggs = []
-    for i, q in enumerate(QUARTILES):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo = F.floor(pos)
-        aggs += [F.max(F.when(F.col("_rank") == lo, F.col("v"))).alias(f"_lo{i}"),
-                 F.max(F.when(F.col("_rank") == lo + 1, F.col("v"))).alias(f"_hi{i}"),
-                 F.max(pos - lo).alias(f"_fr{i}")]
-    quart = picks.groupBy("column_name").agg(*aggs)
-    for i, name in enumerate(("p25", "p50", "p75")):
-        lo, hi, fr = F.col(f"_lo{i}"), F.coalesce(F.col(f"_hi{i}"), F.col(f"_lo{i}")), F.col(f"_fr{i}")
-        quart = quart.withColumn(name, F.when(fr == 0, lo).otherwise(lo + fr * (hi - lo)))
-    out = (_frame(df, columns).join(moments, "column_name", "left")
-                              .join(quart.select("column_name", "p25", "p50", "p75"), "column_name", "left"))
+    out = _frame(df, columns).join(moments, "column_name", "left").join(quartiles(values, moments), "column_name", "left")
     return (out.withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
                .orderBy("_ord").select(*SUMMARY_COLUMNS))
 

@@ -52,10 +52,10 @@ def period_lookup(spark: SparkSession, data_dir: str, year: int = 2023, quarter:
     return st.statement_facts(num, pre, stmts=("BS",), period=(year, quarter)).limit(SEARCH_LIMIT)
 
 
-def numeric_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, std, min, quartiles and max of the number table's numeric columns."""
     num = read_table(spark, data_dir, "fs_num", NUMBER_COLUMNS)
-    return describe_exact(num, NUMBER_COLUMNS, f"{run_folder(spark, 'numeric_summary', output_dir)}/sorted")
+    return describe_exact(num, NUMBER_COLUMNS)
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -143,9 +143,11 @@ def search_export(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
 
 def search_summary(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM,
                    output_dir: str | None = None) -> DataFrame:
-    """Count the company-search matches and describe their values exactly."""
-    matches = search_matches(spark, data_dir, term)
-    stats = describe_exact(matches, ["value"], f"{run_folder(spark, 'search_summary', output_dir)}/sorted")
+    """Count the company-search matches and describe their values exactly; their values are stored first, so that the search runs once."""
+    path = f"{run_folder(spark, 'search_summary', output_dir)}/values"
+    search_matches(spark, data_dir, term).select("value").write.mode("overwrite").parquet(path)
+    matches = spark.read.parquet(path)
+    stats = describe_exact(matches, ["value"])
     total = matches.agg(F.count(F.lit(1)).alias("matching_rows")).withColumn("column_name", F.lit("value"))
     return total.join(stats, "column_name").select(
         "matching_rows", F.col("count").alias("value_count"), "mean", "std", "min", "p25", "p50", "p75", "max")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import statistics
 from ledgerlake.operators.ordering import number_within_groups
 from ledgerlake.operators.statistics import describe_exact
 
@@ -48,11 +49,12 @@ def test_unordered_numbering_is_a_permutation(spark, out_dir):
         assert sorted(positions) == list(range(len(positions))), g
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_exact_quartiles_match_linear_interpolation(spark, out_dir, seed):
+@pytest.mark.parametrize("seed, accuracy", [(1, 100_000), (2, 50), (3, 20)])
+def test_exact_quartiles_match_linear_interpolation(spark, monkeypatch, accuracy, seed):
+    monkeypatch.setattr(statistics, "SKETCH_ACCURACY", accuracy)
     rows = _skewed_rows(n=3001, seed=seed)
     df = spark.createDataFrame([(float(v) if i % 17 else None, float(i)) for _, i, v in rows], "v double, w double")
-    got = {r.column_name: r for r in describe_exact(df, ["v", "w"], f"{out_dir}/q{seed}").collect()}
+    got = {r.column_name: r for r in describe_exact(df, ["v", "w"]).collect()}
     for name, idx in (("v", 0), ("w", 1)):
         vals = np.array([x[idx] for x in ((float(v) if i % 17 else None, float(i)) for _, i, v in rows)
                          if x[idx] is not None])
@@ -63,8 +65,8 @@ def test_exact_quartiles_match_linear_interpolation(spark, out_dir, seed):
         assert r.std == pytest.approx(np.std(vals, ddof=1)) and r["min"] == vals.min() and r["max"] == vals.max()
 
 
-def test_summary_of_empty_and_single_value_columns(spark, out_dir):
+def test_summary_of_empty_and_single_value_columns(spark):
     df = spark.createDataFrame([(None, 5.0)], "a double, b double")
-    got = {r.column_name: r for r in describe_exact(df, ["a", "b"], f"{out_dir}/e").collect()}
+    got = {r.column_name: r for r in describe_exact(df, ["a", "b"]).collect()}
     assert got["a"]["count"] == 0 and got["a"].mean is None and got["a"].p50 is None
     assert got["b"]["count"] == 1 and got["b"].std is None and got["b"].p25 == 5.0 and got["b"].p75 == 5.0
