@@ -2,35 +2,40 @@
 
 A document is the set of its five-word shingles. Its sketch keeps, for each of
 200 buckets of the hash space, the smallest hash as its count of leading zeros
-and ten bits of mantissa. Bands of the sketch bring documents together, the
-agreement of whole sketches (less the expected share of accidental agreement)
-estimates their similarity, and the shingle sets decide. Pairs are spared that
-comparison when a bitmap of each set proves them unlike, or, for large sets only,
-when the estimate is far too low.
+and ten bits of mantissa. Bands of the sketch bring documents together. Documents
+that share a band are compared block by block: a bitmap of each set, which grows
+with it, rules out nearly all pairs that are not similar, and never one that is.
+Of the rest, the agreement of whole sketches (less the expected share of
+accidental agreement) tells each document's likeliest partner. The shingle sets
+decide on those first. Whatever proves similar needs no comparison among itself any
+more, so few pairs are left for the last round, which confirms them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.linking import Tables, group_similar
-from ledgerlake.llm.words import differing_bits, find_words, mix, odd_counts, shingles, text_blocks
+from ledgerlake.llm.linking import Tables, connected_components
+from ledgerlake.llm.words import find_words, mix, odd_counts, shingles, text_blocks
 from ledgerlake.tables import run_folder
 
 MIN_SIMILARITY_PERCENT = 75
 REGISTERS = 200
 BAND_REGISTERS = 5
 MANTISSA_BITS = 10
-#: Estimates of large sets that are this far below the threshold (five standard errors) are not confirmed.
-ESTIMATE_MARGIN = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
-#: From this many shingles on, sets are large. Estimates of small ones scatter more, and bitmaps tell these apart.
-LARGE_SET = 2000
-BITMAP_BITS = 2048
+#: Bits in the bitmap of a set, for each shingle about; at least LEAST_BITS.
+BITS_PER_SHINGLE = 4
+LEAST_BITS = 2048
+#: Documents of a band in one block. Two blocks are compared at a time.
+BLOCK_DOCUMENTS = 400
+#: Rounds in which a document is confirmed against its likeliest partner only.
+PARTNER_ROUNDS = 2
 
 #: For each empty bucket, the order in which it looks for a filled one to copy.
 _preference = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS, dtype=np.int16), (REGISTERS, 1)), axis=1)
@@ -75,23 +80,88 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # Equal sets have equal keys; they need not have equal texts.
                 keys.append(np.array([distinct.sum(), mix(distinct ^ np.uint64(77)).sum()]).tobytes())
                 sketches.append(sketch(distinct).tobytes())
-                bitmaps += odd_counts(distinct, np.zeros(len(distinct), np.int64), 1, BITMAP_BITS)
+                bits = max(LEAST_BITS, 1 << (BITS_PER_SHINGLE * len(distinct) - 1).bit_length())
+                bitmaps += odd_counts(distinct, np.zeros(len(distinct), np.int64), 1, bits)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                                           pa.array(sketches, pa.binary()), pa.array(bitmaps, pa.binary())],
                                          names=["doc_id", "n_shingles", "set_key", "sketch", "bitmap"])
 
 
-def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b")]
-        n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-        likeness = estimated_similarity(*sets, n_a.astype(float), n_b.astype(float))
-        # Similar sets have at most this share of their shingles for themselves, and no more differing bits than such shingles.
-        differing = differing_bits(batch.column("bitmap_a"), batch.column("bitmap_b"), BITMAP_BITS)
-        possible = (100 + MIN_SIMILARITY_PERCENT) * differing <= (100 - MIN_SIMILARITY_PERCENT) * (n_a + n_b)
-        close = pa.array(possible & ((np.minimum(n_a, n_b) < LARGE_SET) | (likeness >= MIN_SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN)))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likeness, pa.float64())],
-                                         names=["a", "b", "likeness"]).filter(close)
+def _possible(bitmaps: list[bytes], sizes: np.ndarray, components: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different components, and of different blocks if there are two, that their bitmaps allow to be similar.
+
+    Similar sets have at most a seventh of their shingles for themselves, and no
+    more differing bits than such shingles. So the wider bitmap of a pair has at
+    most twice the bits of the other, and folds to its width.
+    """
+    found, two_blocks = [np.zeros((2, 0), np.int64)], (blocks != blocks[0]).any()
+    lengths = np.array([len(b) for b in bitmaps])
+    bits = lambda rows: np.frombuffer(b"".join(bitmaps[i] for i in rows), np.uint64).reshape(len(rows), -1)
+    for length in np.unique(lengths):
+        narrow, wide = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        left = bits(narrow)
+        for others, right in ((narrow, left), (wide, _folded(bits(wide)) if len(wide) else None)):
+            if not len(others):
+                continue
+            differing = np.zeros((len(narrow), len(others)), np.int64)
+            for k in range(left.shape[1]):
+                differing += np.bitwise_count(left[:, k, None] ^ right[None, :, k])
+            allowed = (100 - MIN_SIMILARITY_PERCENT) * (sizes[narrow][:, None] + sizes[others])
+            fit = ((100 + MIN_SIMILARITY_PERCENT) * differing <= allowed) & (components[narrow][:, None] != components[others])
+            if two_blocks:
+                fit &= blocks[narrow][:, None] != blocks[others]
+            pairs = np.nonzero(np.triu(fit) if others is narrow else fit)
+            found.append(np.stack([narrow[pairs[0]], others[pairs[1]]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _folded(bitmaps: np.ndarray) -> np.ndarray:
+    """Bitmaps of half as many bits. Bit k counts the hashes that leave k, so its half counts those of bits k and k + half."""
+    half = bitmaps.shape[1] // 2
+    return bitmaps[:, :half] ^ bitmaps[:, half:]
+
+
+def _candidates(best_only: bool):
+    """A function that yields candidate pairs (a, b, likeness) of cells, whose rows stand together."""
+    def compare(cell: pa.Table) -> tuple[np.ndarray, ...]:
+        nodes, sizes, components, blocks = (cell.column(c).to_numpy() for c in ("node", "n", "component", "block"))
+        left, right = _possible(cell.column("bitmap").to_pylist(), sizes, components, blocks)
+        sketches = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        likeness = np.concatenate([np.zeros(0)] + [
+            estimated_similarity(sketches[left[i:i + 4096]], sketches[right[i:i + 4096]], sizes[left[i:i + 4096]].astype(float), sizes[right[i:i + 4096]].astype(float))
+            for i in range(0, len(left), 4096)])
+        if best_only:
+            left, right, likeness = np.concatenate([left, right]), np.concatenate([right, left]), np.tile(likeness, 2)
+            order = np.lexsort((-likeness, left))
+            first = order[np.append(True, np.diff(left[order]) != 0)[:len(order)]]
+            left, right, likeness = left[first], right[first], likeness[first]
+        return nodes[left], nodes[right], likeness
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rest = rows if rest is None else pa.concat_tables([rest, rows])
+            ends = _cell_ends(rest)
+            yield from finish(rest, ends[:-1])
+            rest = rest.slice(ends[-2] if len(ends) > 1 else 0)
+        if rest is not None and len(rest):
+            yield from finish(rest, _cell_ends(rest))
+
+    def finish(rows: pa.Table, ends: list[int]) -> Iterator[pa.RecordBatch]:
+        found = [compare(rows.slice(a, b - a)) for a, b in zip([0, *ends], ends)]
+        if found:
+            a, b, likeness = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b) if not best_only else a), pa.array(np.minimum(a, b) if not best_only else b),
+                                              pa.array(likeness, pa.float64())], names=["a", "b", "likeness"])
+
+    return run
+
+
+def _cell_ends(rows: pa.Table) -> list[int]:
+    """Where each cell ends, in rows sorted by cell."""
+    cell = rows.column("cell").to_numpy()
+    return [*(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -110,6 +180,41 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
+def _shared_bands(distinct: DataFrame) -> DataFrame:
+    """bucket, node and members for the bands of sketches that several documents share; bands with the same documents are one bucket."""
+    band_bytes = 2 * BAND_REGISTERS
+    band = lambda i: F.xxhash64(i, F.col("sketch").substr(i * band_bytes + 1, F.lit(band_bytes)))
+    members = distinct.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)), band)).alias("band"), "node")
+    shared = members.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("together")).where("members > 1")
+    return members.join(shared, "band").select(F.xxhash64("together", "members").alias("bucket"), "node", "members").distinct()
+
+
+def _connect(distinct: DataFrame, texts: DataFrame, tables: Tables) -> DataFrame:
+    """node and component of the documents (node, n, sketch, bitmap) that are similar to another; the others are absent."""
+    members = tables.store(_shared_bands(distinct))
+    links, components = [], distinct.select("node", F.col("node").alias("component")).limit(0)
+    for round_ in range(PARTNER_ROUNDS + 1):
+        known = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        open_ = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+        # A bucket is cut into blocks, and each pair of blocks is a cell. Its rows have to meet, nothing else has.
+        blocks = F.expr(f"members div {BLOCK_DOCUMENTS} + 1")
+        placed = known.join(open_, "bucket").withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks))
+        dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        cells = dealt.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node", "component", "block")
+        rows = cells.join(distinct.select("node", "n", "sketch", "bitmap"), "node").repartition("cell").sortWithinPartitions("cell")
+        pairs = rows.mapInArrow(_candidates(round_ < PARTNER_ROUNDS), "a long, b long, likeness double")
+        if round_ < PARTNER_ROUNDS:
+            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        pairs = tables.store(pairs.select("a", "b").distinct())
+        if pairs.isEmpty():
+            break
+        # Texts without a pair are dropped at the scan, before any shuffle.
+        sides = [texts.toDF(x, f"text_{x}").join(pairs.select(x), x, "left_semi") for x in "ab"]
+        links.append(tables.store(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_confirm, "a long, b long").distinct()))
+        components = connected_components(reduce(DataFrame.union, links), tables)
+    return components
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of docs (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -127,22 +232,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = tables.store(described.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch"),
         F.any_value("bitmap").alias("bitmap")))
-    band_bytes = 2 * BAND_REGISTERS
-    band = lambda i: F.xxhash64(i, F.col("sketch").substr(i * band_bytes + 1, F.lit(band_bytes)))
-    members = distinct.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)), band)).alias("bucket"), "node",
-                              F.col("n").alias("size"))
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        sides = [distinct.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"),
-                                 F.col("bitmap").alias(f"bitmap_{x}")) for x in "ab"]
-        return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_estimate, "a long, b long, likeness double").distinct()
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        # Texts without a pair are dropped at the scan, before any shuffle.
-        sides = [texts.toDF(x, f"text_{x}").join(pairs.select(x), x, "left_semi") for x in "ab"]
-        return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_confirm, "a long, b long").distinct()
-
-    components = group_similar(members, compare, confirm, tables, MIN_SIMILARITY_PERCENT / 100)
+    components = _connect(distinct, texts, tables)
     first = distinct.select("set_key", "node")
     grouped = described.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left").join(components, "node", "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))

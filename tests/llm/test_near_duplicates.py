@@ -1,6 +1,7 @@
 import re
 from random import Random
 
+from ledgerlake.llm import near_duplicates
 from ledgerlake.llm.near_duplicates import group_near_duplicates
 
 
@@ -47,3 +48,26 @@ def test_short_texts_at_the_threshold_are_linked(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(3000) for n in (7, 8)]  # three shingles, and one more
     got = group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r.doc_id for r in got if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
+def test_a_large_group_of_half_similar_texts(spark, monkeypatch):
+    """Many variants of one text share bands; only those that are close enough are linked."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 40)
+    rng = Random(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(300):
+        words = list(base)
+        for k in rng.sample(range(120), rng.choice([0, 1, 2, 3, 4, 6, 9])):
+            words[k] = f"v{i}x{k}"
+        texts.append(" ".join(words))
+    texts += [" ".join(f"long{i}" for i in range(n)) for n in (2500, 2600, 3000, 4000)]
+    sets = [shingle_set(t) for t in texts]
+    group = list(range(len(texts)))
+    for _ in range(8):
+        for a, x in enumerate(sets):
+            for b in range(a):
+                if group[a] != group[b] and 100 * len(x & sets[b]) >= 75 * len(x | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    got = {r.doc_id: r.component_id for r in group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == group and len(set(group)) > 20
