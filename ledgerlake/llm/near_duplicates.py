@@ -34,8 +34,8 @@ BITS_PER_SHINGLE = 4
 LEAST_BITS = 2048
 #: Documents of a band in one block. Two blocks are compared at a time.
 BLOCK_DOCUMENTS = 400
-#: Rounds in which a document is confirmed against its likeliest partner only.
-PARTNER_ROUNDS = 2
+#: Rounds in which a document meets its own block only, each time another one, and is confirmed against its likeliest partner there.
+PARTNER_ROUNDS = 3
 
 #: For each empty bucket, the order in which it looks for a filled one to copy.
 _preference = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS, dtype=np.int16), (REGISTERS, 1)), axis=1)
@@ -194,20 +194,21 @@ def _connect(distinct: DataFrame, texts: DataFrame, tables: Tables) -> DataFrame
     members = tables.store(_shared_bands(distinct))
     links, components = [], distinct.select("node", F.col("node").alias("component")).limit(0)
     for round_ in range(PARTNER_ROUNDS + 1):
+        last = round_ == PARTNER_ROUNDS
         known = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_ = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-        # A bucket is cut into blocks, and each pair of blocks is a cell. Its rows have to meet, nothing else has.
         blocks = F.expr(f"members div {BLOCK_DOCUMENTS} + 1")
-        placed = known.join(open_, "bucket").withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks))
-        dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        cells = dealt.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node", "component", "block")
+        cells = known.join(open_, "bucket").withColumn("block", F.pmod(F.xxhash64("node", "bucket", F.lit(round_)), blocks)).withColumn("other", F.col("block"))
+        if last:  # every two blocks of a bucket meet
+            cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        cells = cells.select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node", "component", "block")
         rows = cells.join(distinct.select("node", "n", "sketch", "bitmap"), "node").repartition("cell").sortWithinPartitions("cell")
-        pairs = rows.mapInArrow(_candidates(round_ < PARTNER_ROUNDS), "a long, b long, likeness double")
-        if round_ < PARTNER_ROUNDS:
+        pairs = rows.mapInArrow(_candidates(not last), "a long, b long, likeness double")
+        if not last:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         pairs = tables.store(pairs.select("a", "b").distinct())
         if pairs.isEmpty():
-            break
+            continue
         # Texts without a pair are dropped at the scan, before any shuffle.
         sides = [texts.toDF(x, f"text_{x}").join(pairs.select(x), x, "left_semi") for x in "ab"]
         links.append(tables.store(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_confirm, "a long, b long").distinct()))
