@@ -35,7 +35,7 @@ LEAST_BITS = 2048
 #: Documents of a band in one block. Two blocks are compared at a time.
 BLOCK_DOCUMENTS = 400
 #: Rounds in which a document meets its own block only, each time another one, and is confirmed against its likeliest partner there.
-PARTNER_ROUNDS = 3
+PARTNER_ROUNDS = 2
 
 #: For each empty bucket, the order in which it looks for a filled one to copy.
 _preference = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS, dtype=np.int16), (REGISTERS, 1)), axis=1)
@@ -211,7 +211,10 @@ def _connect(distinct: DataFrame, texts: DataFrame, tables: Tables) -> DataFrame
             continue
         # Texts without a pair are dropped at the scan, before any shuffle.
         sides = [texts.toDF(x, f"text_{x}").join(pairs.select(x), x, "left_semi") for x in "ab"]
-        links.append(tables.store(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_confirm, "a long, b long").distinct()))
+        confirmed = tables.store(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_confirm, "a long, b long").distinct())
+        if confirmed.isEmpty():
+            continue
+        links.append(confirmed)
         components = connected_components(reduce(DataFrame.union, links), tables)
     return components
 
