@@ -132,9 +132,3 @@ def odd_counts(hashes: np.ndarray, rows: np.ndarray, n_rows: int, n_bits: int) -
     """
     counts = np.bincount(rows * n_bits + (hashes % np.uint64(n_bits)).astype(np.int64), minlength=n_rows * n_bits)
     return [x.tobytes() for x in np.packbits((counts & 1).astype(bool).reshape(n_rows, n_bits), axis=1)]
-
-
-def differing_bits(left: pa.Array, right: pa.Array, n_bits: int) -> np.ndarray:
-    """In how many bits two columns of odd_counts differ, row by row."""
-    sides = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, n_bits // 64) for x in (left, right)]
-    return np.bitwise_count(sides[0] ^ sides[1]).sum(1, dtype=np.int64)
