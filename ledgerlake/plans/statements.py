@@ -10,7 +10,6 @@ the write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import staging, statements as st
 from ledgerlake.schemas import AMOUNT, FACT_COLUMNS, FACT_SCHEMA, MART_SCHEMA, struct_of
