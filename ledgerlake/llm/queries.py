@@ -33,8 +33,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts per pattern, and digest and list of their positions."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    net = secret_scan.train_network(secret_scan.labelled_findings(
-        samples.sampled(docs, "doc_id", secret_scan.TRAINING_DOCUMENTS)))
+    findings = secret_scan.labelled_findings(samples.sampled(docs, "doc_id", secret_scan.TRAINING_DOCUMENTS))
+    net = secret_scan.train_network(secret_scan.with_invented(findings))
     base = F.filter("findings", lambda f: f["kind"] != "network")
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     places = lambda found: F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
