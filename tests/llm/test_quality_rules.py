@@ -3,7 +3,9 @@ from collections import Counter
 from random import Random
 
 from ledgerlake.llm import quality_rules
-from ledgerlake.llm.quality_rules import COMMON_WORDS, judge_documents
+from ledgerlake.llm.quality_rules import judge_documents
+
+ARTICLES = ["the", "of", "and", "to", "in", "is", "that", "for", "it", "was"]
 
 
 def brute_force(text):
@@ -32,7 +34,7 @@ def test_counts_match_a_plain_computation(spark):
 def test_texts_unlike_their_language_go(spark):
     rng = Random(3)
     letters = lambda: "".join(rng.choices("abcdefghilmnorstu", k=rng.randint(3, 9)))
-    prose = lambda: " ".join(f"{rng.choice(COMMON_WORDS[:10])} {letters()} {letters()}." for _ in range(60))
+    prose = lambda: " ".join(f"{rng.choice(ARTICLES)} {letters()} {letters()}." for _ in range(60))
     rows = [(i, prose(), "en") for i in range(40)]
     noise = " ".join(f"$%{i}&*#|<>" for i in range(100))
     shouting = prose().upper()
@@ -41,6 +43,19 @@ def test_texts_unlike_their_language_go(spark):
     assert kept == set(range(40))
 
 
+def test_heaps_of_words_go(spark):
+    """Made-up prose of two languages with common words of their own, and texts of rare words only."""
+    rng = Random(5)
+    letters = lambda: "".join(rng.choices("abcdefghilmnorstu", k=rng.randint(3, 9)))
+    articles = {"en": ARTICLES, "xx": ["ka", "lo", "mi", "nu", "pe"]}
+    prose = lambda lang: " ".join(f"{rng.choice(articles[lang])} {letters()} {letters()}" for _ in range(80))
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(["en", "xx"] * 40)]
+    rows += [(100, " ".join(letters() for _ in range(240)), "en"), (101, " ".join(letters() for _ in range(240)), "xx"), (102, prose("en"), "xx")]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in judged if r.kept} == set(range(80))
+    assert all(r.character_distance < quality_rules.MAX_CHARACTER_DISTANCE for r in judged)
+
+
 def test_distance_bounds(spark):
     from pyspark.sql import functions as F
     row = spark.range(1).select(*[quality_rules.jensen_shannon_distance(F.array(*map(F.lit, a)), F.array(*map(F.lit, b)))
