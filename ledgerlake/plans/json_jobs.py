@@ -3,6 +3,8 @@ bundles, and loads of converted JSON files."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,10 +15,12 @@ from ledgerlake.operators.ordering import number_within_groups
 from ledgerlake.schemas import KINDS, TABLE_OF_KIND
 from ledgerlake.sources import json_files as jf
 from ledgerlake.sources import raw_lines as rl
-from ledgerlake.tables import path_exists, read_table, run_folder, write_partitioned
+from ledgerlake.tables import path_exists, read_table, run_folder, small_tasks, write_partitioned
 
 CHUNK_RECORDS = 200
 BUNDLE_RECORDS = 1000
+#: Documents in a staged file. Spark's Parquet reader holds those of one file in memory together.
+STAGED_DOCUMENTS = 20
 
 
 def _files(spark, data_dir):
@@ -69,7 +73,7 @@ def chunk_records(numbered: DataFrame, n: int = CHUNK_RECORDS) -> DataFrame:
         F.transform("_recs", lambda r: F.struct(r["archive"].alias("archive"), r["line_no"].alias("line_no"))).alias("origins"), body.alias("body"))
 
 
-def write_documents(documents: DataFrame, folder: str) -> DataFrame:
+def write_documents(documents: DataFrame, folder: str, content: Callable[[DataFrame], DataFrame] = lambda bodies: bodies) -> DataFrame:
     """Write each body as a gzip text file of its own, and an index that names them; returns what is stored.
 
     documents has year, quarter, body and columns that describe it. Files lie
@@ -77,7 +81,8 @@ def write_documents(documents: DataFrame, folder: str) -> DataFrame:
     them itself, so the table ``<folder>/index`` holds all other columns of
     documents, with the SHA-256 of the body to find the file by. Periods that
     are in the index already are skipped. The index is written last, so a
-    period whose writing was stopped is written again.
+    period whose writing was stopped is written again. content is as for
+    read_documents.
     """
     spark = documents.sparkSession
     index = f"{folder}/index"
@@ -86,24 +91,29 @@ def write_documents(documents: DataFrame, folder: str) -> DataFrame:
         done = spark.read.schema(index_schema).parquet(index).select("year", "quarter").distinct()
         documents = documents.join(done, ["year", "quarter"], "left_anti").select(*documents.columns)
     # Written once, so that files and index come from the same rows even if a task is repeated.
-    documents.write.mode("overwrite").parquet(f"{folder}/staged")
+    with small_tasks(spark):
+        documents.write.mode("overwrite").option("maxRecordsPerFile", STAGED_DOCUMENTS).parquet(f"{folder}/staged")
     staged = spark.read.schema(documents.schema).parquet(f"{folder}/staged")
     periods = staged.select("year", "quarter").distinct()
-    files = staged.select("year", "quarter", "body").hint("rebalance", "year", "quarter")
-    (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
-          .option("maxRecordsPerFile", 1).partitionBy("year", "quarter").text(f"{folder}/json"))
+    with small_tasks(spark):
+        (staged.select("year", "quarter", "body").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .option("compression", "gzip").option("maxRecordsPerFile", 1).partitionBy("year", "quarter").text(f"{folder}/json"))
     write_partitioned(staged.withColumn("sha256", F.sha2("body", 256)).select(*index_schema.fieldNames()), index, ["year", "quarter"], periods)
-    return read_documents(spark, folder, index_schema)
+    return read_documents(spark, folder, index_schema, content)
+
 
+def read_documents(spark: SparkSession, folder: str, index_schema: T.StructType, content: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stored documents with the columns that describe them and their content; a file that was damaged since is left out.
 
-def read_documents(spark: SparkSession, folder: str, index_schema: T.StructType) -> DataFrame:
-    """Stored documents with the columns that describe them and their body; a file that was damaged since is left out."""
+    content takes sha256 and body of every file and returns sha256 with what is
+    wanted of the body. Only that is shuffled.
+    """
     index = spark.read.schema(index_schema).parquet(f"{folder}/index")
     # The text reader takes no folder without files for one with periods.
     files = spark.createDataFrame([], "value string") if index.isEmpty() else spark.read.text(f"{folder}/json").select("value")
     # Files with equal bodies are interchangeable.
-    bodies = files.groupBy(F.sha2("value", 256).alias("sha256")).agg(F.any_value("value").alias("body"))
-    return index.join(bodies, "sha256").select(*[c for c in index_schema.fieldNames() if c != "sha256"], "body")
+    found = content(files.select(F.sha2("value", 256).alias("sha256"), F.col("value").alias("body"))).dropDuplicates(["sha256"])
+    return index.join(found, "sha256").select(*[c for c in index_schema.fieldNames() + found.columns if c != "sha256"])
 
 
 def json_record_chunks(spark: SparkSession, data_dir: str, n: int = CHUNK_RECORDS,
@@ -175,7 +185,11 @@ def json_bundle_ingest(spark: SparkSession, data_dir: str, n: int = BUNDLE_RECOR
     """
     folder = run_folder(spark, "json_bundles", output_dir)
     tables = {k: read_table(spark, data_dir, TABLE_OF_KIND[k]) for k in KINDS}
-    stored = write_documents(bundle_documents(tables, f"{folder}/numbered", n), folder)
-    loaded = stored.withColumn("_doc", F.try_parse_json("body")).where(F.col("_doc").isNotNull())
     counts = [F.size(array_at(F.col("_doc"), f"$.{k}")).cast("long").alias(f"n_{k}") for k in KINDS]
-    return loaded.select("year", "quarter", "bundle_no", *counts)
+
+    def load(bodies: DataFrame) -> DataFrame:
+        return bodies.withColumn("_doc", F.try_parse_json("body")).where(F.col("_doc").isNotNull()).select("sha256", *counts)
+
+    with small_tasks(spark):
+        documents = bundle_documents(tables, f"{folder}/numbered", n)
+    return write_documents(documents, folder, load).select("year", "quarter", "bundle_no", *[f"n_{k}" for k in KINDS])

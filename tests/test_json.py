@@ -154,3 +154,10 @@ def test_jobs_on_empty_inputs(spark, out_dir):
         spark.createDataFrame([], KIND_SCHEMAS[kind]).write.parquet(f"{empty}/{table}.parquet")
     assert jobs.json_chunk_ingest(spark, empty).count() == 0
     assert jobs.json_bundle_ingest(spark, empty).count() == 0
+
+
+def test_staged_files_hold_few_documents(spark, out_dir):
+    documents = spark.range(50).coalesce(1).selectExpr("2020 AS year", "1 AS quarter", "id AS bundle_no", "to_json(named_struct('n', id)) AS body")
+    assert jobs.write_documents(documents, out_dir).orderBy("bundle_no").collect() == documents.collect()
+    files = spark.read.parquet(f"{out_dir}/staged").groupBy("_metadata.file_path").count()
+    assert sum(r["count"] for r in files.collect()) == 50 and files.where(f"count > {jobs.STAGED_DOCUMENTS}").isEmpty()
