@@ -3,6 +3,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import token_lexicon
@@ -45,3 +46,11 @@ def test_automaton_is_minimal_and_numbers_its_words():
         assert ends[at] and total == place
     endings = lambda prefix: frozenset(w[len(prefix):] for w in words if w.startswith(prefix))
     assert len(ends) == len({endings(w[:k]) for w in words for k in range(len(w) + 1)})
+
+
+def test_lexicon_counts_the_words_of_every_document(spark):
+    name = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", name, F.when(F.col("id") % 5 > 0, "Often")).alias("text"))
+    found = token_lexicon.frequent_words(docs)
+    assert found[0] == "often" and len(found) == 25_001
+    assert token_lexicon.frequent_words(docs, 2) == ["often", "a"]
