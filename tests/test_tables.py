@@ -29,3 +29,11 @@ def test_a_load_of_some_periods_replaces_or_empties_them(spark, out_dir):
         assert stored(spark, path) == [(4, 2021, 1), (5, 2020, 1)]
     write_partitioned(spark.createDataFrame([], SCHEMA), path, ["year", "quarter"], spark.createDataFrame([(2020,)], "year int"))
     assert stored(spark, path) == [(4, 2021, 1)]
+
+
+def test_large_partitions_are_written_by_several_tasks(spark, out_dir):
+    before = spark.conf.getAll
+    rows = spark.range(0, 3_000_000, 1, 8).selectExpr("rand(1) AS x", "2020 AS year")
+    write_partitioned(rows, f"{out_dir}/t", ["year"])
+    assert len(spark.read.parquet(f"{out_dir}/t").inputFiles()) > 1
+    assert spark.conf.getAll == before
