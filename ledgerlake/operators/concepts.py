@@ -30,6 +30,16 @@ def mark_superseded(rows: DataFrame, keys: list[str], deliveries: DataFrame | No
     return joined.select(*dated.columns, late.alias("superseded"))
 
 
+def latest_rows(rows: DataFrame, keys: list[str], deliveries: DataFrame) -> DataFrame:
+    """The different rows, with their period, of all deliveries that mark_superseded did not flag.
+
+    Rows are compared with the few superseded deliveries only, so the rows of a
+    very large filing need not meet in one task.
+    """
+    old = deliveries.where("superseded").select(*keys, PERIOD_KEY)
+    return with_period_key(rows.distinct()).join(old, [*keys, PERIOD_KEY], "left_anti").select(*rows.columns, "year", "quarter")
+
+
 def concept_history(num: DataFrame, sub: DataFrame, tag: str | None = None) -> DataFrame:
     """Every different value a company reported for a concept (all concepts without tag), from the latest deliveries."""
     wanted = num.where(UNDIVIDED).where("tag IS NOT NULL AND ddate IS NOT NULL")

@@ -43,12 +43,13 @@ def latest_delivery_store(spark: SparkSession, data_dir: str, output_dir: str |
     reports = []
     for kind in KINDS:
         rows = read_table(spark, data_dir, f"fs_{kind}")
-        marked = concepts.mark_superseded(rows, DELIVERY_KEYS[kind])
-        kept = marked.where("NOT superseded").select(*rows.columns, "year", "quarter").distinct()
+        keys = DELIVERY_KEYS[kind]
+        deliveries = concepts.mark_superseded(rows.groupBy(*keys, "source_file").agg(F.count("*").alias("n")), keys)
+        kept = concepts.latest_rows(rows, keys, deliveries)
         write_partitioned(kept, f"{folder}/{kind}", ["year", "quarter"])
         stored = spark.read.schema(T.StructType(rows.schema.fields + PERIOD)).parquet(f"{folder}/{kind}")
-        count = lambda df, superseded, n: df.select("year", "quarter", F.lit(n).alias("n"), superseded.cast("long").alias("old"), F.lit(1 - n).alias("kept"))
-        both = count(marked, F.col("superseded"), 1).union(count(stored, F.lit(False), 0))
+        both = deliveries.select("year", "quarter", "n", F.when(F.col("superseded"), F.col("n")).otherwise(0).alias("old"), F.lit(0).alias("kept")).union(
+            stored.select("year", "quarter", F.lit(0), F.lit(0), F.lit(1)))
         reports.append(both.groupBy("year", "quarter").agg(
             F.sum("n").alias("n_rows"), F.sum("old").alias("n_superseded"), F.sum("kept").alias("n_kept")).select(
             F.lit(kind).alias("table_name"), "year", "quarter", "n_rows", "n_superseded",
