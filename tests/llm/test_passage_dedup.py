@@ -1,6 +1,6 @@
 from random import Random
 
-from ledgerlake.llm.passage_dedup import cut_repeated_passages
+from ledgerlake.llm.passage_dedup import cut_repeated_passages, shared_anchors
 
 
 def brute_force(rows):
@@ -33,3 +33,13 @@ def test_bytes_match_a_plain_search(spark):
 
 def test_no_documents(spark):
     assert cut_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_text_with_a_shared_anchor_is_sorted(spark):
+    rng = Random(3)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = text(60)
+    rows = [(i, text(2000)) for i in range(40)] + [(50, text(500) + passage), (51, passage + text(500)), (52, passage[:49]), (53, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: len(r.anchors) for r in shared_anchors(docs, 4).collect()}
+    assert set(found) == {50, 51} and max(found.values()) < 10
