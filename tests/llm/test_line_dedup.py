@@ -2,6 +2,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import line_dedup
 from ledgerlake.llm.line_dedup import find_repeated_lines, without_repeated_lines
 
 LINE = " ".join(f"word{i} stays here" for i in range(40))
@@ -61,3 +62,12 @@ def test_long_lines_with_words_in_another_order_stay(spark):
     docs = [(1, line), (2, " ".join(words[450:] + words[:450])), (3, line.replace("item4 ", "item5 "))]
     assert len(line) > 5000
     assert [r.doc_id for r in find_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()] == [3]
+
+
+def test_scratch_tables_take_less_room_than_the_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "run_folder", lambda *_: str(tmp_path))
+    rng = Random(5)
+    words = ["".join(rng.choice("aeinorst") for _ in range(rng.randint(2, 5))) for _ in range(60)]
+    lines = [" ".join(rng.choices(words, k=60)) for _ in range(4000)]
+    assert find_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).count() == 0
+    assert sum(x.stat().st_size for x in tmp_path.rglob("*.parquet")) < sum(map(len, lines))
