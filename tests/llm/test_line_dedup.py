@@ -1,5 +1,6 @@
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import line_dedup
@@ -71,3 +72,24 @@ def test_scratch_tables_take_less_room_than_the_lines(spark, tmp_path, monkeypat
     lines = [" ".join(rng.choices(words, k=60)) for _ in range(4000)]
     assert find_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).count() == 0
     assert sum(x.stat().st_size for x in tmp_path.rglob("*.parquet")) < sum(map(len, lines))
+
+
+def test_lines_that_share_only_a_passage_need_no_comparison():
+    rng = Random(6)
+    syllables = ["".join(rng.choices("aeinorsthld", k=rng.randint(2, 3))) for _ in range(40)]
+    prose = lambda n: " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n))
+    passage = prose(10)
+    lines = [f"{prose(30)} {passage} {prose(30)}" for _ in range(200)]
+    copies = [edited(rng, line, len(line) // 10 - 1) for line in lines]
+
+    def left(pairs):
+        sides = []
+        for texts in zip(*pairs):
+            batch = pa.RecordBatch.from_pydict({"node": pa.array(range(len(texts)), pa.int64()), "text": list(texts)})
+            sides.append(pa.Table.from_batches(line_dedup._count_triples(iter([batch]))))
+        sizes = pa.array([max(map(len, pair)) for pair in pairs], pa.int32())
+        rows = pa.table({"a": sides[0]["node"], "b": sides[1]["node"], "counts_a": sides[0]["counts"], "counts_b": sides[1]["counts"], "size": sizes})
+        return sum(x.num_rows for x in line_dedup._may_be_near(iter(rows.combine_chunks().to_batches())))
+
+    assert left(list(zip(lines, copies))) == 200
+    assert left(list(zip(lines, lines[1:]))) < 60
